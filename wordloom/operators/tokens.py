@@ -68,10 +68,11 @@ def remove_words(tokens: DataFrame, words: DataFrame, on: str = "word") -> DataF
     Repeated occurrences of the remaining words stay repeated.
     """
     listed = words.select(F.col("word").alias(on)).where(F.col(on).isNotNull())
-    return tokens.join(listed, on, "left_anti")
+    return tokens.join(listed, on, "left_anti").select(*tokens.columns)
 
 
 def flag_words(tokens: DataFrame, words: DataFrame, flag: str = "listed", on: str = "word") -> DataFrame:
     """Add a boolean ``flag`` column telling whether each token is a listed word."""
     listed = words.select(F.col("word").alias(on)).distinct().withColumn(flag, F.lit(True))
-    return tokens.join(listed, on, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    flagged = tokens.join(listed, on, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return flagged.select(*tokens.columns, flag)
