@@ -18,7 +18,8 @@ from wordloom.plans import jobs
 from wordloom.session import work_path
 from wordloom.sinks import files
 from wordloom.sources import count_files, index_shards, listing, word_lists
-from wordloom.sources.tables import read_table
+from wordloom.sources.tables import read_table, table_path
+from wordloom.streaming import jobs as streams
 
 
 # ---------------------------------------------------------------- inputs
@@ -459,3 +460,58 @@ def document_stats_export(spark: SparkSession, root: str) -> DataFrame:
     files.publish_table(stats.document_stats(_corpus(spark, root)), out)
     return files.read_published(spark, out, "doc string, n_lines bigint, n_pieces bigint, n_words bigint, n_distinct bigint")
 
+
+
+# ---------------------------------------------------------------- streams
+
+def _current(spark: SparkSession, root: str) -> DataFrame:
+    return listing.current_files(_listing(spark, root))
+
+
+def stream_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts kept up to date by a stream of line rows."""
+    return streams.stream_word_counts(
+        spark, table_path(root, "file_lines"), _current(spark, root), work_path(spark, "stream_word_counts")
+    )
+
+
+def stream_term_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Non-stop (word, doc) counts kept up to date by a stream of line rows."""
+    return streams.stream_term_frequencies(
+        spark, table_path(root, "file_lines"), _current(spark, root), _stop(spark, root),
+        work_path(spark, "stream_term_frequencies"),
+    )
+
+
+def stream_document_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per-document statistics kept up to date by a stream of line rows."""
+    return streams.stream_document_stats(
+        spark, table_path(root, "file_lines"), _current(spark, root), work_path(spark, "stream_document_stats")
+    )
+
+
+def stream_line_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Each file line once, from a stream that re-delivers rows."""
+    return streams.stream_line_dedup(spark, table_path(root, "file_lines"), work_path(spark, "stream_line_dedup"))
+
+
+def stream_hourly_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Lines and tokens per hour of reading time, late rows included."""
+    return streams.stream_hourly_token_counts(
+        spark, table_path(root, "file_lines"), _current(spark, root), work_path(spark, "stream_hourly")
+    )
+
+
+def stream_collection_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, tokens and documents per collection, kept by a stream."""
+    return streams.stream_collection_counts(
+        spark, table_path(root, "file_lines"), _current(spark, root), work_path(spark, "stream_collections")
+    )
+
+
+def stream_lookup_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Lookups arriving as a stream, answered against the corpus index."""
+    return streams.stream_lookup_answers(
+        spark, table_path(root, "lookups"), _indexed_tf(spark, root), _stop(spark, root),
+        work_path(spark, "stream_lookups"),
+    )
