@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.operators import analysis, counts, index, lookups, sketches, stats, tokens
-from wordloom.plans import jobs
+from wordloom.plans import incremental, jobs
 from wordloom.session import work_path
 from wordloom.sinks import files
 from wordloom.sources import count_files, index_shards, listing, word_lists
@@ -515,3 +515,12 @@ def stream_lookup_answers(spark: SparkSession, root: str) -> DataFrame:
         spark, table_path(root, "lookups"), _indexed_tf(spark, root), _stop(spark, root),
         work_path(spark, "stream_lookups"),
     )
+
+
+# ---------------------------------------------------------------- incremental maintenance
+
+def incremental_index_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Per-path term frequencies kept current by applying the listing week by week."""
+    return incremental.incremental_path_tf(
+        spark, _listing(spark, root), _lines(spark, root), work_path(spark, "incremental_index")
+    )
