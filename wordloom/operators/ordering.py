@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,11 +42,17 @@ def number_rows(
     order_cols = [_order_column(c) for c in order]
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     part = "__part"
-    ranged = (
-        df.repartitionByRange(n_parts, *order_cols)
-        .withColumn(part, F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    # Range partitioning samples its input before the shuffle; keeping the
+    # input until the checkpoint is written avoids computing it twice.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = (
+            source.repartitionByRange(n_parts, *order_cols)
+            .withColumn(part, F.spark_partition_id())
+            .checkpoint(eager=True)
+        )
+    finally:
+        source.unpersist()
     sums = [F.sum(src).alias(f"__total_{dst}") for dst, src in running.items()]
     per_part = ranged.groupBy(part).agg(F.count(F.lit(1)).alias("__rows"), *sums)
     # One row per partition, so this window holds at most `n_parts` rows.
