@@ -153,18 +153,6 @@ def duplicate_delivery_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def collection_totals(corpus_with_collection: DataFrame, tokens_per_line: str = "n_tokens") -> DataFrame:
-    """Per collection: lines, tokens and distinct documents."""
-    per_doc = corpus_with_collection.groupBy("collection", "doc").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum(tokens_per_line).alias("tokens")
-    )
-    return per_doc.groupBy("collection").agg(
-        F.sum("lines").cast("bigint").alias("n_lines"),
-        F.sum("tokens").cast("bigint").alias("n_tokens"),
-        F.count(F.lit(1)).cast("bigint").alias("n_docs"),
-    )
-
-
 def threshold_crossings(line_tokens: DataFrame, threshold: int, bucket_seconds: int = 3600) -> DataFrame:
     """When each word's running count first exceeds ``threshold``.
 

@@ -44,8 +44,13 @@ def posting_stats(tf: DataFrame) -> DataFrame:
 
 
 def number_terms(index: DataFrame) -> DataFrame:
-    """Add term_id = 1..N in byte order of the words, one global numbering."""
-    return number_rows(index, ["word"], name="term_id")
+    """Add term_id = 1..N in byte order of the words, one global numbering.
+
+    Only the words are numbered; the ids are then joined back on the word,
+    so posting arrays never pass through the numbering shuffles.
+    """
+    ids = number_rows(index.select("word"), ["word"], name="term_id")
+    return index.join(ids, "word")
 
 
 def render_index(numbered: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,20 +78,25 @@ def inverted_index_job(
     Per-document statistics go to ``stats_output`` when given.
     """
     spark = corpus.sparkSession
-    tokens = remove_words(tokenize(corpus), stop)
-    index = inverted_index(term_frequencies(tokens))
-    numbered = number_terms(index.select("word", "docs")).select("term_id", "word", "docs")
-    numbered.write.mode("overwrite").parquet(output)
-    if stats_output is not None:
-        publish_table(document_stats(corpus), stats_output)
+    lines = corpus.persist(StorageLevel.MEMORY_AND_DISK) if stats_output is not None else corpus
+    try:
+        tf = term_frequencies(remove_words(tokenize(lines), stop)).checkpoint(eager=True)
+        index = inverted_index(tf)
+        numbered = number_terms(index.select("word", "docs")).select("term_id", "word", "docs")
+        numbered.write.mode("overwrite").parquet(output)
+        if stats_output is not None:
+            publish_table(document_stats(lines), stats_output)
+    finally:
+        if lines is not corpus:
+            lines.unpersist()
     return spark.read.schema(INVERTED_SCHEMA).parquet(output)
 
 
 def frequency_index_job(corpus: DataFrame, stop: DataFrame, output: str, fmt: str = "parquet") -> DataFrame:
     """Build, number and write the frequency index; returns it as read back."""
     spark = corpus.sparkSession
-    tokens = remove_words(tokenize(corpus), stop)
-    numbered = number_terms(frequency_index(term_frequencies(tokens))).select("term_id", "word", "postings")
+    tf = term_frequencies(remove_words(tokenize(corpus), stop)).checkpoint(eager=True)
+    numbered = number_terms(frequency_index(tf)).select("term_id", "word", "postings")
     write_index(numbered, output, fmt)
     if fmt == "parquet":
         return read_index_table(spark, output)

@@ -82,9 +82,10 @@ def read_corpus(listing: DataFrame, lines: DataFrame) -> DataFrame:
     Columns: file_id, byte_offset, path, doc, line, read_at.
     """
     current = current_files(listing).select("file_id", "path", "doc")
-    kept = lines.select("file_id", "byte_offset", "line", "read_at").join(current.select("file_id"), "file_id", "left_semi")
-    deduped = best_delivery(kept)
-    return deduped.join(current, "file_id").select(*CORPUS_COLUMNS)
+    # path and doc depend on file_id alone, so they ride along in the grouping
+    # key instead of needing a second join after de-duplication.
+    kept = lines.select("file_id", "byte_offset", "line", "read_at").join(current, "file_id")
+    return best_delivery(kept, keys=("file_id", "byte_offset", "path", "doc")).select(*CORPUS_COLUMNS)
 
 
 def line_quarantine(listing: DataFrame, lines: DataFrame) -> DataFrame:
