@@ -1,5 +1,6 @@
 WITH versions AS (
-  SELECT *,
+  SELECT file_id, path, op, size_bytes,
+         timezone('UTC', modified_at) AS modified_at, timezone('UTC', listed_at) AS listed_at,
          regexp_extract(path, '[^/]*$') AS doc,
          row_number() OVER (PARTITION BY path ORDER BY listed_at DESC, file_id DESC) = 1 AS is_latest,
          count(*) OVER (PARTITION BY path) AS n_versions,

@@ -1,5 +1,6 @@
 WITH versions AS (
-  SELECT *,
+  SELECT file_id, path, op, size_bytes,
+         timezone('UTC', modified_at) AS modified_at, timezone('UTC', listed_at) AS listed_at,
          regexp_extract(path, '[^/]*$') AS doc,
          row_number() OVER (PARTITION BY path ORDER BY listed_at DESC, file_id DESC) = 1 AS is_latest,
          count(*) OVER (PARTITION BY path) AS n_versions,
@@ -12,7 +13,8 @@ current_files AS (
   WHERE is_latest AND op = 'write' AND NOT (starts_with(doc, '_') OR starts_with(doc, '.'))
 ),
 ranked_lines AS (
-  SELECT *, row_number() OVER (PARTITION BY file_id, byte_offset ORDER BY read_at, line IS NULL, line) AS rn
+  SELECT file_id, byte_offset, line, timezone('UTC', read_at) AS read_at,
+         row_number() OVER (PARTITION BY file_id, byte_offset ORDER BY read_at, line IS NULL, line) AS rn
   FROM file_lines
   WHERE file_id IN (SELECT file_id FROM current_files)
 ),

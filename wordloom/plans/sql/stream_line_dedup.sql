@@ -1,5 +1,5 @@
 WITH ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY file_id, byte_offset ORDER BY read_at, line IS NULL, line) AS rn,
+  SELECT file_id, byte_offset, line, timezone('UTC', read_at) AS read_at, row_number() OVER (PARTITION BY file_id, byte_offset ORDER BY read_at, line IS NULL, line) AS rn,
          count(*) OVER (PARTITION BY file_id, byte_offset) AS n_deliveries
   FROM file_lines
 )
