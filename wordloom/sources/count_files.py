@@ -8,9 +8,11 @@ Malformed lines are set aside with the first rule they break.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.operators.ordering import number_rows
+
 MAX_COUNT = 2147483647
 
 
@@ -65,16 +67,19 @@ def count_shard_summary(count_files: DataFrame) -> DataFrame:
     """Per shard: lines, valid and malformed lines, total count, word order.
 
     ``sorted`` is true when the valid words, taken by line number, are
-    strictly increasing in byte order. Each valid line is compared with the
-    previous valid line of its shard.
+    strictly increasing in byte order. Valid lines get one global sequence
+    number in (shard_id, line_no) order, and each is joined to the line
+    numbered just before it in the same shard, so no shard is ever sorted
+    whole in one task.
     """
     lines = classify_count_lines(count_files)
-    valid = lines.where(F.col("reason").isNull())
-    previous = F.lag("word").over(Window.partitionBy("shard_id").orderBy("line_no"))
+    valid = lines.where(F.col("reason").isNull()).select("shard_id", "line_no", "word")
+    numbered = number_rows(valid, ["shard_id", "line_no"], name="seq")
+    previous = numbered.select("shard_id", (F.col("seq") + 1).alias("seq"), F.col("word").alias("prev_word"))
     order_breaks = (
-        valid.select("shard_id", (previous >= F.col("word")).alias("out_of_order"))
+        numbered.join(previous, ["shard_id", "seq"])
         .groupBy("shard_id")
-        .agg(F.max(F.col("out_of_order").cast("int")).alias("any_break"))
+        .agg(F.max((F.col("prev_word") >= F.col("word")).cast("int")).alias("any_break"))
     )
     totals = lines.groupBy("shard_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
