@@ -50,3 +50,23 @@ def test_union_of_corpora_counts_both(spark, scratch):
     right = read_text_corpus(spark, os.path.join(root, "right"))
     counts = {r["word"]: r["n"] for r in word_counts(tokenize(union_corpora(left, right, left), keep=())).collect()}
     assert counts == {"six": 2, "seven": 1}
+
+
+def test_programs_over_text_files(spark, scratch):
+    from wordloom.plans.jobs import run_index, run_stop_words
+    from wordloom.sources.word_lists import read_word_list
+
+    root = os.path.join(scratch, "docs")
+    _write(root, "a.txt", b"The cat saw the dog.\nThe dog ran")
+    _write(root, "b.txt", b"the cat, the CAT!")
+    _write(root, "c.txt", b"A bird 42")
+    _write(scratch, "skip/part-00000", b"bird\n")
+    ranked = run_stop_words(spark, [root], f"{scratch}/counts", f"{scratch}/stop", threshold=2,
+                            skip_list=f"{scratch}/skip")
+    assert [tuple(r) for r in ranked.orderBy("rank").collect()] == [(1, "the", 5), (2, "cat", 3)]
+    assert [r["word"] for r in read_word_list(spark, f"{scratch}/stop").orderBy("line_no").collect()] == ["the", "cat"]
+    index = run_index(spark, [root], f"{scratch}/index", stop_list=f"{scratch}/stop")
+    assert [r["word"] for r in index.orderBy("term_id").collect()] == ["a", "bird", "dog", "ran", "saw"]
+    plain = run_index(spark, [root], f"{scratch}/index2", stop_list=f"{scratch}/missing", frequencies=False,
+                      stats_output=f"{scratch}/stats")
+    assert plain.count() == 7

@@ -47,7 +47,8 @@ def approx_distinct_per_day(
     lookups: DataFrame, terms: DataFrame, rsd: float = DISTINCT_RSD
 ) -> DataFrame:
     """Per UTC day of asked_at: lookups (exact) and distinct terms (estimated)."""
-    day = F.to_date(F.col("asked_at"))
+    # The UTC calendar day, whatever the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("asked_at") / 86400).cast("int"))
     per_day = lookups.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("n_lookups"))
     distinct_terms = terms.groupBy(day.alias("day")).agg(
         F.approx_count_distinct("term", rsd).cast("double").alias("n_terms_est")

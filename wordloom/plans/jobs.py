@@ -121,3 +121,43 @@ def index_corpus_job(
     numbered = number_terms(frequency_index(kept)).select("term_id", "word", "postings")
     write_index(numbered, output)
     return spark.read.schema(INDEX_SCHEMA).parquet(output)
+
+
+def run_stop_words(
+    spark,
+    inputs: list[str],
+    output: str,
+    stop_list: str,
+    case_sensitive: bool = False,
+    skip_list: str | None = None,
+    threshold: int = STOP_WORD_THRESHOLD,
+) -> DataFrame:
+    """The stop-word program over text files: input paths in, counts and list out.
+
+    ``skip_list`` names a plain-text list of literal words to leave out; it
+    must exist when given.
+    """
+    from wordloom.sources.text_files import read_text_corpus
+    from wordloom.sources.word_lists import read_word_list
+
+    skip = read_word_list(spark, skip_list).select("word") if skip_list else None
+    corpus = read_text_corpus(spark, inputs)
+    return stop_words_job(corpus, output, stop_list, case_sensitive=case_sensitive, skip=skip, threshold=threshold)
+
+
+def run_index(
+    spark, inputs: list[str], output: str, stop_list: str | None = None, frequencies: bool = True,
+    stats_output: str | None = None,
+) -> DataFrame:
+    """The index programs over text files; a missing stop list removes nothing."""
+    from wordloom.sources.text_files import read_text_corpus
+    from wordloom.sources.word_lists import read_word_list
+
+    corpus = read_text_corpus(spark, inputs)
+    if stop_list:
+        stop = read_word_list(spark, stop_list, missing_ok=True).select("word")
+    else:
+        stop = spark.createDataFrame([], "word string")
+    if frequencies:
+        return frequency_index_job(corpus, stop, output)
+    return inverted_index_job(corpus, stop, output, stats_output)
