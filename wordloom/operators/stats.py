@@ -5,40 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.functions.text import piece_count
+from wordloom.functions.text import is_token, pieces
 from wordloom.operators.counts import word_counts
 from wordloom.operators.tokens import tokenize
 
 DOC_STATS_COLUMNS = ["doc", "n_lines", "n_pieces", "n_words", "n_distinct"]
 
 
-def document_stats(corpus: DataFrame, doc: str = "doc", text: str = "line") -> DataFrame:
+def piece_frequencies(corpus: DataFrame, doc: str = "doc", text: str = "line") -> DataFrame:
+    """Per (doc, word): occurrences of each token, with every non-token piece
+    counted under a null word. Columns: doc, word, n.
+
+    One split of each line gives both the piece counts and the token
+    counts; the (doc, word) key spreads a very large document over many
+    tasks.
+    """
+    exploded = corpus.select(F.col(doc).alias("doc"), F.explode(pieces(text)).alias("piece"))
+    keyed = exploded.where(F.col("piece") != "").select(
+        "doc", F.when(is_token("piece"), F.col("piece")).alias("word")
+    )
+    return keyed.groupBy("doc", "word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def document_stats(
+    corpus: DataFrame, doc: str = "doc", text: str = "line", frequencies: DataFrame | None = None
+) -> DataFrame:
     """Per document: lines, non-empty pieces, tokens and distinct tokens.
 
     Null lines count as lines and add nothing else; a document of only null
-    lines has zeros. Stop words are not removed. Line and piece counts come
-    from one pass over the lines; token counts from a (doc, word) aggregate
-    whose key spreads even a very large document over many tasks.
+    lines has zeros. Stop words are not removed. ``frequencies`` may pass a
+    ready ``piece_frequencies`` table of the same corpus.
     """
-    per_doc_lines = corpus.groupBy(doc).agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sum(piece_count(text)).alias("n_pieces")
-    )
-    per_doc_words = (
-        tokenize(corpus, text=text, keep=(doc,))
-        .groupBy(doc, "word")
-        .agg(F.count(F.lit(1)).alias("tf"))
-        .groupBy(doc)
-        .agg(F.sum("tf").alias("n_words"), F.count(F.lit(1)).alias("n_distinct"))
+    per_doc_lines = corpus.groupBy(F.col(doc).alias("doc")).agg(F.count(F.lit(1)).alias("n_lines"))
+    pf = frequencies if frequencies is not None else piece_frequencies(corpus, doc, text)
+    per_doc_pieces = pf.groupBy("doc").agg(
+        F.sum("n").alias("n_pieces"),
+        F.sum(F.when(F.col("word").isNotNull(), F.col("n")).otherwise(0)).alias("n_words"),
+        F.count("word").alias("n_distinct"),
     )
-    return (
-        per_doc_lines.join(per_doc_words, doc, "left")
-        .select(
-            F.col(doc).alias("doc"),
-            F.col("n_lines").cast("bigint"),
-            F.col("n_pieces").cast("bigint"),
-            F.coalesce("n_words", F.lit(0)).cast("bigint").alias("n_words"),
-            F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"),
-        )
+    return per_doc_lines.join(per_doc_pieces, "doc", "left").select(
+        "doc",
+        F.col("n_lines").cast("bigint"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_pieces", "n_words", "n_distinct")],
     )
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wordloom.operators.counts import STOP_WORD_THRESHOLD, TOP_K, frequent, rank_words, word_counts
 from wordloom.operators.index import frequency_index, inverted_index, number_terms, term_frequencies
-from wordloom.operators.stats import document_stats
+from wordloom.operators.stats import document_stats, piece_frequencies
 from wordloom.operators.tokens import remove_words, tokenize
 from wordloom.sinks.files import (
     INDEX_SCHEMA,
@@ -78,17 +78,18 @@ def inverted_index_job(
     Per-document statistics go to ``stats_output`` when given.
     """
     spark = corpus.sparkSession
-    lines = corpus.persist(StorageLevel.MEMORY_AND_DISK) if stats_output is not None else corpus
+    lines = corpus.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        tf = term_frequencies(remove_words(tokenize(lines), stop)).checkpoint(eager=True)
+        # One split of every line serves both the index and the statistics.
+        pf = piece_frequencies(lines).checkpoint(eager=True)
+        tf = remove_words(pf.where(F.col("word").isNotNull()).select("word", "doc", F.col("n").alias("tf")), stop)
         index = inverted_index(tf)
         numbered = number_terms(index.select("word", "docs")).select("term_id", "word", "docs")
         numbered.write.mode("overwrite").parquet(output)
         if stats_output is not None:
-            publish_table(document_stats(lines), stats_output)
+            publish_table(document_stats(lines, frequencies=pf), stats_output)
     finally:
-        if lines is not corpus:
-            lines.unpersist()
+        lines.unpersist()
     return spark.read.schema(INVERTED_SCHEMA).parquet(output)
 
 
