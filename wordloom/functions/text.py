@@ -33,7 +33,7 @@ _RUN_WITH_BLANKS = INLINE_BLANK + "*(" + WORD_CHAR + "+)" + INLINE_BLANK + "*"
 # Which pieces count as tokens, by tokenizer mode.
 TOKEN_PATTERNS = {
     # ASCII A..z: letters and [ \ ] ^ _ ` (the historical character range).
-    "reference": r"\A[A-z]+\z",
+    "range": r"\A[A-z]+\z",
     # ASCII letters only.
     "letters": r"\A[A-Za-z]+\z",
 }
@@ -54,7 +54,7 @@ def pieces(text: Column | str, case_sensitive: bool = False) -> Column:
     return F.split(marked, LINE_BREAK)
 
 
-def is_token(piece: Column | str, mode: str = "reference") -> Column:
+def is_token(piece: Column | str, mode: str = "range") -> Column:
     """True when a piece is a token under the given mode."""
     try:
         pattern = TOKEN_PATTERNS[mode]
@@ -63,7 +63,7 @@ def is_token(piece: Column | str, mode: str = "reference") -> Column:
     return _col(piece).rlike(pattern)
 
 
-def token_count(text: Column | str, case_sensitive: bool = False, mode: str = "reference") -> Column:
+def token_count(text: Column | str, case_sensitive: bool = False, mode: str = "range") -> Column:
     """Number of tokens in a line (0 for null), without exploding it."""
     return F.coalesce(
         F.size(F.filter(pieces(text, case_sensitive), lambda p: p.rlike(TOKEN_PATTERNS[mode]))),

@@ -23,11 +23,11 @@ def tokenize(
     text: str = "line",
     keep: Sequence[str] = ("doc",),
     case_sensitive: bool = False,
-    mode: str = "reference",
+    mode: str = "range",
 ) -> DataFrame:
     """One row per token occurrence: the ``keep`` columns and ``word``.
 
-    Null text yields no tokens. ``mode`` is 'reference' (ASCII A..z pieces)
+    Null text yields no tokens. ``mode`` is 'range' (ASCII A..z pieces)
     or 'letters' (ASCII letters only).
     """
     exploded = corpus.select(*keep, F.explode(pieces(text, case_sensitive)).alias("word"))
@@ -39,7 +39,7 @@ def tokenize_with_position(
     text: str = "line",
     keep: Sequence[str] = ("doc",),
     case_sensitive: bool = False,
-    mode: str = "reference",
+    mode: str = "range",
 ) -> DataFrame:
     """As ``tokenize``, plus ``pos``: the piece's position within its line."""
     exploded = corpus.select(*keep, F.posexplode(pieces(text, case_sensitive)).alias("pos", "word"))

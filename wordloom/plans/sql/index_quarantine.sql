@@ -29,7 +29,7 @@ items AS (
          END AS entries
   FROM shaped
 ),
-judged AS (
+checked AS (
   SELECT *,
          coalesce(entries IS NOT NULL AND len(entries) > 0 AND ordinal IS NOT NULL
                   AND list_bool_and(list_transform(entries, lambda e: e.doc IS NOT NULL AND (layout = 'docs' OR e.tf IS NOT NULL))),
@@ -37,9 +37,9 @@ judged AS (
   FROM items
 ),
 postings AS (
-  SELECT shard_id, line_no, word, layout, ordinal, unnest(entries) AS e FROM judged WHERE valid
+  SELECT shard_id, line_no, word, layout, ordinal, unnest(entries) AS e FROM checked WHERE valid
 ),
 entries AS (
   SELECT shard_id, line_no, word, e.doc AS doc, e.tf AS tf, ordinal, layout FROM postings
 )
-SELECT shard_id, line_no, raw, layout FROM judged WHERE NOT valid
+SELECT shard_id, line_no, raw, layout FROM checked WHERE NOT valid
