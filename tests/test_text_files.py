@@ -70,3 +70,15 @@ def test_programs_over_text_files(spark, scratch):
     plain = run_index(spark, [root], f"{scratch}/index2", stop_list=f"{scratch}/missing", frequencies=False,
                       stats_output=f"{scratch}/stats")
     assert plain.count() == 7
+
+
+def test_read_index_text(spark, scratch):
+    from wordloom.sources.text_files import read_index_text
+
+    # Made-up index output file in the postings layout, one malformed line.
+    _write(scratch, "idx/part-00000", b"cat\t a.txt #2, b c.txt #1,  1\ndog\t a.txt # 3,  2\n")
+    entries, quarantine = read_index_text(spark, f"{scratch}/idx", "postings")
+    assert sorted((r["word"], r["doc"], r["tf"], r["ordinal"]) for r in entries.collect()) == [
+        ("cat", "a.txt", 2, 1), ("cat", "b c.txt", 1, 1)
+    ]
+    assert [r["raw"] for r in quarantine.collect()] == ["dog\t a.txt # 3,  2"]

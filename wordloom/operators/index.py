@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from wordloom.operators.ordering import number_rows
 
-POSTING_TYPE = "array<struct<doc:string,tf:bigint>>"
-
 
 def term_frequencies(tokens: DataFrame, doc: str = "doc") -> DataFrame:
     """One row per (word, doc) that occurs: tf, the word's occurrences in the doc."""
@@ -37,12 +35,6 @@ def frequency_index(tf: DataFrame) -> DataFrame:
     entry = F.struct(F.col("doc"), F.col("tf").cast("bigint").alias("tf"))
     return tf.groupBy("word").agg(F.array_sort(F.collect_list(entry)).alias("postings"))
 
-
-def posting_stats(tf: DataFrame) -> DataFrame:
-    """One row per word: n_docs (documents holding it) and n (total occurrences)."""
-    return tf.groupBy("word").agg(F.count(F.lit(1)).alias("n_docs"), F.sum("tf").alias("n"))
-
-
 def number_terms(index: DataFrame) -> DataFrame:
     """Add term_id = 1..N in byte order of the words, one global numbering.
 

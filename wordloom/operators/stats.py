@@ -9,9 +9,6 @@ from wordloom.functions.text import is_token, pieces
 from wordloom.operators.counts import word_counts
 from wordloom.operators.tokens import tokenize
 
-DOC_STATS_COLUMNS = ["doc", "n_lines", "n_pieces", "n_words", "n_distinct"]
-
-
 def piece_frequencies(corpus: DataFrame, doc: str = "doc", text: str = "line") -> DataFrame:
     """Per (doc, word): occurrences of each token, with every non-token piece
     counted under a null word. Columns: doc, word, n.

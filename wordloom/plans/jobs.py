@@ -38,7 +38,6 @@ from wordloom.sources.word_lists import write_word_list
 log = logging.getLogger(__name__)
 
 INVERTED_SCHEMA = "term_id bigint, word string, docs array<string>"
-STOP_RANK_SCHEMA = "rank bigint, word string, n bigint"
 
 
 def stop_words_job(
