@@ -200,3 +200,26 @@ def first_seen_words(line_tokens: DataFrame, window_seconds: int = 3600) -> Data
     limit = F.col("first_seen") + F.make_dt_interval(secs=F.lit(window_seconds))
     in_hour = word_lines.join(first, "word").where(F.col("read_at") < limit)
     return in_hour.groupBy("word", "first_seen").agg(F.count(F.lit(1)).cast("bigint").alias("n_lines_first_hour"))
+
+
+def document_length_histogram(doc_stats: DataFrame) -> DataFrame:
+    """Documents binned by token count in powers of two.
+
+    Bin b holds documents with 2^b <= n_words < 2^(b+1); documents without
+    tokens form bin -1. Columns: bin, lower, upper (exclusive), n_docs,
+    n_words (tokens in the bin), max_words. Sizes shuffle partitions and
+    flags very large documents before an index build.
+    """
+    words = F.col("n_words")
+    level = F.when(words > 0, F.floor(F.log2(words)).cast("bigint")).otherwise(F.lit(-1).cast("bigint"))
+    binned = doc_stats.select(level.alias("bin"), words)
+    return binned.groupBy("bin").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_docs"),
+        F.sum("n_words").cast("bigint").alias("n_words"),
+        F.max("n_words").cast("bigint").alias("max_words"),
+    ).select(
+        "bin",
+        F.when(F.col("bin") >= 0, F.pow(F.lit(2), F.col("bin")).cast("bigint")).otherwise(0).alias("lower"),
+        F.when(F.col("bin") >= 0, F.pow(F.lit(2), F.col("bin") + 1).cast("bigint")).otherwise(1).alias("upper"),
+        "n_docs", "n_words", "max_words",
+    )

@@ -178,6 +178,11 @@ def rejected_pieces_by_doc(spark: SparkSession, root: str) -> DataFrame:
     return rejected.groupBy("doc", "cause").agg(F.count(F.lit(1)).alias("n_pieces"))
 
 
+def document_length_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Documents binned by token count in powers of two."""
+    return analysis.document_length_histogram(stats.document_stats(_corpus(spark, root)))
+
+
 def vocabulary_growth(spark: SparkSession, root: str) -> DataFrame:
     """Cumulative tokens and vocabulary as files are added in listing order."""
     file_tokens = _tokens(spark, root, keep=("file_id",))
