@@ -45,3 +45,16 @@ def test_term_numbering_has_no_single_partition_sort_of_words(spark):
     for i in single:
         assert "HashAggregate(keys=[__part" in lines[i + 1]
     assert any("Window [row_number()" in line and "[__part" in line for line in lines)
+
+
+def test_per_document_top_words_are_cut_before_the_shuffle(spark):
+    df = queries.document_top_words(spark, data_dir("sf0.001"))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_word_counts_aggregate_before_the_shuffle(spark):
+    df = queries.word_counts(spark, data_dir("sf0.001"))
+    plan = _plan(df)
+    assert "partial_count" in plan

@@ -28,22 +28,31 @@ RECOMMENDED_CONF = {
 }
 
 
+# State store that keeps streaming state on local disk with incremental
+# checkpoints; suited to state that grows with the corpus (one entry per line).
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(
     master: str = "local[*]",
     app_name: str = "wordloom",
     shuffle_partitions: int | None = None,
     extra_conf: dict[str, str] | None = None,
+    large_streaming_state: bool = False,
 ) -> SparkSession:
     """Create (or get) a session with the recommended settings.
 
     On a cluster leave ``master`` to the launcher (pass ``master=""``) and
     size ``shuffle_partitions`` so one shuffle partition holds roughly
-    100-200 MB of token data.
+    100-200 MB of token data. ``large_streaming_state`` selects the RocksDB
+    state store for the streaming jobs.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
+    if large_streaming_state:
+        conf["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE_STORE
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
