@@ -6,18 +6,21 @@ time. Within a batch the newest row of each path decides: a visible
 version's lines; a ``delete`` (or a hidden name) removes them.
 
 Storage: rows are partitioned into buckets by a hash of the path. A batch
-rewrites only the buckets holding paths it touches, as a new version
-folder ``tf/v=<batch>/bucket=<b>``; untouched buckets keep their older
-folders. After the data, a progress row (the last applied listing time and
-file id) is written to ``progress/v=<batch>``; a batch counts as applied
-only once that row is complete. On restart the job resumes after the
-recorded progress, and listing rows at or before it are skipped, so
-re-applying a batch changes nothing.
+rewrites only the buckets holding paths it touches, into a fresh folder
+``tf/v=<batch>/attempt-<id>/bucket=<b>``; untouched buckets keep their
+older folders, and nothing is overwritten or deleted. After the data, a
+progress row (the last applied listing time and file id, and the folder
+just written) goes to ``progress/v=<batch>/attempt-<id>``; a batch counts
+as applied only once that row is complete. On restart the job resumes
+after the recorded progress, and listing rows at or before it are
+skipped, so re-applying a batch changes nothing. One job at a time may
+apply batches to a table.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +33,7 @@ from wordloom.session import list_dir, path_exists
 from wordloom.sources.listing import best_delivery
 
 TF_SCHEMA = "path string, word string, tf bigint"
-PROGRESS_SCHEMA = "batch bigint, listed_at timestamp, file_id bigint"
+PROGRESS_SCHEMA = "batch bigint, listed_at timestamp, file_id bigint, folder string"
 BUCKETS = 64
 
 
@@ -38,36 +41,46 @@ def _bucket(path: F.Column, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(path), F.lit(buckets)).cast("int")
 
 
-def _committed(spark: SparkSession, out: str) -> int | None:
-    """Number of the last fully applied batch, if any."""
-    done = []
+def _attempt() -> str:
+    return f"attempt-{uuid.uuid4().hex}"
+
+
+def _progress(spark: SparkSession, out: str) -> dict:
+    """The progress row of every applied batch, by batch number."""
+    folders = []
     for name in list_dir(spark, f"{out}/progress"):
-        match = re.fullmatch(r"v=(\d+)", name)
-        if match and path_exists(spark, f"{out}/progress/{name}/_SUCCESS"):
-            done.append(int(match.group(1)))
-    return max(done) if done else None
+        if not re.fullmatch(r"v=(\d+)", name):
+            continue
+        done = [
+            a for a in list_dir(spark, f"{out}/progress/{name}")
+            if a.startswith("attempt-") and path_exists(spark, f"{out}/progress/{name}/{a}/_SUCCESS")
+        ]
+        if done:
+            folders.append(f"{out}/progress/{name}/{min(done)}")
+    if not folders:
+        return {}
+    # One row per applied batch: small by construction.
+    return {row["batch"]: row for row in spark.read.schema(PROGRESS_SCHEMA).parquet(*folders).collect()}
 
 
-def _bucket_folders(spark: SparkSession, out: str, upto: int | None) -> dict[int, str]:
-    """For every bucket, the folder of its newest version at or below ``upto``."""
-    latest: dict[int, tuple[int, str]] = {}
+def _bucket_folders(spark: SparkSession, progress: dict, upto: int | None) -> dict[int, str]:
+    """For every bucket, its folder in the newest applied batch at or below ``upto``."""
+    latest: dict[int, str] = {}
     if upto is None:
-        return {}
-    for name in list_dir(spark, f"{out}/tf"):
-        match = re.fullmatch(r"v=(\d+)", name)
-        if not match or int(match.group(1)) > upto:
-            continue
-        version = int(match.group(1))
-        for sub in list_dir(spark, f"{out}/tf/{name}"):
-            b = re.fullmatch(r"bucket=(\d+)", sub)
-            if b and version >= latest.get(int(b.group(1)), (-1, ""))[0]:
-                latest[int(b.group(1))] = (version, f"{out}/tf/{name}/{sub}")
-    return {bucket: folder for bucket, (_, folder) in latest.items()}
+        return latest
+    for batch in sorted(b for b in progress if b <= upto):
+        folder = progress[batch]["folder"]
+        for sub in list_dir(spark, folder):
+            match = re.fullmatch(r"bucket=(\d+)", sub)
+            if match:
+                latest[int(match.group(1))] = f"{folder}/{sub}"
+    return latest
 
 
 def read_path_tf(spark: SparkSession, out: str) -> DataFrame:
     """The table as of the last applied batch: path, word, tf."""
-    folders = _bucket_folders(spark, out, _committed(spark, out))
+    progress = _progress(spark, out)
+    folders = _bucket_folders(spark, progress, max(progress) if progress else None)
     if not folders:
         return spark.createDataFrame([], TF_SCHEMA)
     return spark.read.schema(TF_SCHEMA).parquet(*folders.values())
@@ -75,10 +88,10 @@ def read_path_tf(spark: SparkSession, out: str) -> DataFrame:
 
 def last_progress(spark: SparkSession, out: str) -> tuple | None:
     """(listed_at, file_id) of the last applied listing row, if any."""
-    batch = _committed(spark, out)
-    if batch is None:
+    progress = _progress(spark, out)
+    if not progress:
         return None
-    row = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{out}/progress/v={batch}").first()
+    row = progress[max(progress)]
     return (row["listed_at"], row["file_id"])
 
 
@@ -86,12 +99,13 @@ def apply_batch(
     spark: SparkSession, listing_rows: DataFrame, lines: DataFrame, out: str, buckets: int = BUCKETS
 ) -> bool:
     """Apply one batch of listing rows; returns False when nothing was new."""
-    batch_no = (_committed(spark, out) or 0) + 1
-    progress = last_progress(spark, out)
+    progress = _progress(spark, out)
+    batch_no = (max(progress) if progress else 0) + 1
     rows = listing_rows
-    if progress is not None:
-        after = (F.col("listed_at") > F.lit(progress[0])) | (
-            (F.col("listed_at") == F.lit(progress[0])) & (F.col("file_id") > F.lit(progress[1]))
+    if progress:
+        last = progress[max(progress)]
+        after = (F.col("listed_at") > F.lit(last["listed_at"])) | (
+            (F.col("listed_at") == F.lit(last["listed_at"])) & (F.col("file_id") > F.lit(last["file_id"]))
         )
         rows = rows.where(after)
     newest = rows.groupBy("path").agg(F.max(F.struct("listed_at", "file_id", "op")).alias("v")).select(
@@ -109,7 +123,7 @@ def apply_batch(
         tokenize(version_lines.join(writes, "file_id"), keep=("path", "bucket")), doc="path"
     ).join(writes.select("path", "bucket").distinct(), "path")
 
-    previous = _bucket_folders(spark, out, batch_no - 1)
+    previous = _bucket_folders(spark, progress, batch_no - 1)
     kept_folders = [previous[b] for b in touched if b in previous]
     if kept_folders:
         old = spark.read.schema(TF_SCHEMA).parquet(*kept_folders).withColumn("bucket", _bucket(F.col("path"), buckets))
@@ -117,16 +131,15 @@ def apply_batch(
     else:
         old = spark.createDataFrame([], TF_SCHEMA + ", bucket int")
     merged = old.select("path", "word", "tf", "bucket").unionByName(fresh.select("path", "word", "tf", "bucket"))
+    target = f"{out}/tf/v={batch_no}/{_attempt()}"
+    merged.write.mode("errorifexists").partitionBy("bucket").parquet(target)
     # Every touched bucket gets a folder, even when it ends up empty, so a
     # bucket emptied by deletes does not fall back to an older version.
-    target = f"{out}/tf/v={batch_no}"
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(target)
     for b in touched:
         if not path_exists(spark, f"{target}/bucket={b}"):
-            spark.createDataFrame([], TF_SCHEMA).write.mode("overwrite").parquet(f"{target}/bucket={b}")
-    spark.createDataFrame([(batch_no, end["listed_at"], end["file_id"])], PROGRESS_SCHEMA).write.mode(
-        "overwrite"
-    ).parquet(f"{out}/progress/v={batch_no}")
+            spark.createDataFrame([], TF_SCHEMA).write.mode("errorifexists").parquet(f"{target}/bucket={b}")
+    marker = spark.createDataFrame([(batch_no, end["listed_at"], end["file_id"], target)], PROGRESS_SCHEMA)
+    marker.coalesce(1).write.mode("errorifexists").parquet(f"{out}/progress/v={batch_no}/{_attempt()}")
     return True
 
 

@@ -27,9 +27,9 @@ from wordloom.operators.index import frequency_index, inverted_index, number_ter
 from wordloom.operators.stats import document_stats, piece_frequencies
 from wordloom.operators.tokens import remove_words, tokenize
 from wordloom.sinks.files import (
-    INDEX_SCHEMA,
     publish_table,
     read_index_table,
+    read_published,
     write_counts_text,
     write_index,
 )
@@ -74,7 +74,8 @@ def inverted_index_job(
     """Build, number and write the document-list index; returns it as read back.
 
     ``stop`` holds the stop words (an empty list removes nothing).
-    Per-document statistics go to ``stats_output`` when given.
+    Per-document statistics go to ``stats_output`` when given. Outputs are
+    published as new versions under their paths; nothing is deleted.
     """
     spark = corpus.sparkSession
     lines = corpus.persist(StorageLevel.MEMORY_AND_DISK)
@@ -84,12 +85,12 @@ def inverted_index_job(
         tf = remove_words(pf.where(F.col("word").isNotNull()).select("word", "doc", F.col("n").alias("tf")), stop)
         index = inverted_index(tf)
         numbered = number_terms(index.select("word", "docs")).select("term_id", "word", "docs")
-        numbered.write.mode("overwrite").parquet(output)
+        publish_table(numbered, output)
         if stats_output is not None:
             publish_table(document_stats(lines, frequencies=pf), stats_output)
     finally:
         lines.unpersist()
-    return spark.read.schema(INVERTED_SCHEMA).parquet(output)
+    return read_published(spark, output, INVERTED_SCHEMA)
 
 
 def frequency_index_job(corpus: DataFrame, stop: DataFrame, output: str, fmt: str = "parquet") -> DataFrame:
@@ -120,7 +121,7 @@ def index_corpus_job(
     kept = tf.join(stop.select("word"), "word", "left_anti")
     numbered = number_terms(frequency_index(kept)).select("term_id", "word", "postings")
     write_index(numbered, output)
-    return spark.read.schema(INDEX_SCHEMA).parquet(output)
+    return read_index_table(spark, output)
 
 
 def run_stop_words(

@@ -6,10 +6,11 @@
 * Indexes in Parquet, the lossless default (document names may hold blanks,
   commas, tabs or plus signs, which a text layout cannot carry safely), or as
   rendered text lines on request.
-* Published tables: each run writes a new version folder; Spark's commit
-  protocol marks a complete version with ``_SUCCESS``, and readers take the
-  newest complete version. A failed run therefore never shows partial
-  output, and a rerun replaces the table instead of adding to it.
+* Published tables (indexes, statistics, word lists): each run writes a new
+  version folder under the table's path; Spark's commit protocol marks a
+  complete version with ``_SUCCESS``, and readers take the newest complete
+  version. A failed run therefore never shows partial output, a rerun
+  replaces the table instead of adding to it, and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -45,35 +46,40 @@ def read_counts_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_index(index: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write a numbered frequency index, replacing an earlier one.
+def write_index(index: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Write a numbered frequency index as a new version under ``path``.
 
     ``fmt='parquet'`` keeps the typed rows; ``fmt='text'`` writes rendered
-    lines (``render_index``) in term order.
+    lines (``render_index``) in term order. Earlier versions are left in
+    place; readers take the newest complete one. Returns the version folder.
     """
     if fmt == "parquet":
-        index.write.mode("overwrite").parquet(path)
-    elif fmt == "text":
+        return publish_table(index, path)
+    if fmt == "text":
         from wordloom.operators.index import render_index
 
-        render_index(index).orderBy("term_id").select(F.col("text").alias("value")).write.mode("overwrite").text(path)
-    else:
-        raise ValueError(f"unknown index format {fmt!r}")
+        lines = render_index(index).orderBy("term_id").select(F.col("text").alias("value"))
+        return publish_table(lines, path, fmt="text")
+    raise ValueError(f"unknown index format {fmt!r}")
 
 
 def read_index_table(spark: SparkSession, path: str, schema: str = INDEX_SCHEMA) -> DataFrame:
-    """Read a Parquet index back with its declared schema."""
-    return spark.read.schema(schema).parquet(path)
+    """Read the newest complete Parquet index under ``path`` with its schema."""
+    return read_published(spark, path, schema)
 
 
 def _version_name() -> str:
     return f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def publish_table(df: DataFrame, path: str) -> str:
-    """Write ``df`` as a new complete version of the table at ``path``."""
+def publish_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Write ``df`` as a new version of the table at ``path``; returns its folder.
+
+    Nothing at ``path`` is removed: the new version goes to a fresh folder
+    and becomes visible once Spark's commit has written its ``_SUCCESS``.
+    """
     version = f"{path.rstrip('/')}/{_version_name()}"
-    df.write.mode("errorifexists").parquet(version)
+    df.write.mode("errorifexists").format(fmt).save(version)
     return version
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.session import path_exists
+from wordloom.sinks.files import latest_version, publish_table
 
 # Names of the curated lists in the word-list table.
 DEFAULT_STOP_LIST = "stop_default"
@@ -42,31 +43,37 @@ def read_skip_list(word_lists: DataFrame, list_name: str = EDITORIAL_SKIP_LIST)
     return entries.where(F.col("entry") != "").select(F.col("entry").alias("word")).distinct()
 
 
-def write_word_list(words: DataFrame, path: str, order: list | None = None) -> None:
-    """Publish a list as plain text, one word per line, replacing an earlier list.
+def write_word_list(words: DataFrame, path: str, order: list | None = None) -> str:
+    """Publish a list as plain text, one word per line, replacing the earlier list.
 
-    The list is written as one file in the given order. A word list is
-    loaded whole by every task that uses it, so it is small by nature.
+    The list goes to a new version folder under ``path`` as one file in the
+    given order (a word list is loaded whole by every task that uses it, so
+    it is small by nature); readers take the newest complete version.
     """
     ordered = words.orderBy(*order) if order else words
-    ordered.select("word").coalesce(1).write.mode("overwrite").text(path)
+    return publish_table(ordered.select(F.col("word").alias("value")).coalesce(1), path, fmt="text")
 
 
 def read_word_list(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
     """Read a plain-text word list back: line_no (1-based, in file order) and word.
 
-    Files of the folder are taken in name order and each file's lines in
-    order. A missing list is empty when ``missing_ok``, else an error.
+    Reads the newest published version under ``path``, or, for a list
+    written by other tools, the files directly in ``path`` (in name order,
+    each file's lines in order). A missing list is empty when
+    ``missing_ok``, else an error.
     """
     schema = "line_no bigint, word string"
-    if not path_exists(spark, path):
-        if missing_ok:
-            return spark.createDataFrame([], schema)
-        raise MissingWordList(f"word list {path!r} is missing")
+    folder = latest_version(spark, path)
+    if folder is None:
+        if not path_exists(spark, path):
+            if missing_ok:
+                return spark.createDataFrame([], schema)
+            raise MissingWordList(f"word list {path!r} is missing")
+        folder = path
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "part-*")
-        .load(path)
+        .load(folder)
         .select(F.col("path"), F.decode("content", "UTF-8").alias("text"))
     )
     # A final line break leaves one empty piece at the end of each file.
