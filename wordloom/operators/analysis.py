@@ -211,7 +211,8 @@ def document_length_histogram(doc_stats: DataFrame) -> DataFrame:
     flags very large documents before an index build.
     """
     words = F.col("n_words")
-    level = F.when(words > 0, F.floor(F.log2(words)).cast("bigint")).otherwise(F.lit(-1).cast("bigint"))
+    # floor(log2(n)) exactly: one less than the length of n written in binary.
+    level = F.when(words > 0, (F.length(F.bin(words)) - 1).cast("bigint")).otherwise(F.lit(-1).cast("bigint"))
     binned = doc_stats.select(level.alias("bin"), words)
     return binned.groupBy("bin").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_docs"),
