@@ -23,14 +23,6 @@ def _order_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# Rows per range partition when numbering; a partition is sorted by one task.
-ROWS_PER_PARTITION = 1_000_000
-
-
-def _partitions_for(rows: int, most: int) -> int:
-    return max(1, min(most, -(-rows // ROWS_PER_PARTITION)))
-
-
 def number_rows(
     df: DataFrame,
     order: Sequence[Column | str],
@@ -42,9 +34,9 @@ def number_rows(
 
     ``running`` maps an output column to the column whose running sum (over
     all rows up to and including this one) it should hold. The order must
-    be total: ties would make the numbering depend on task layout. The
-    number of range partitions follows the row count (about a million rows
-    each) unless ``partitions`` is given.
+    be total: ties would make the numbering depend on task layout. Rows are
+    spread over ``spark.sql.shuffle.partitions`` ranges unless ``partitions``
+    is given.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -53,16 +45,19 @@ def number_rows(
     part = "__part"
     # Range partitioning samples its input before the shuffle; keeping the
     # input until the checkpoint is written avoids computing it more than once.
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    # A frame the caller keeps is neither kept again nor released here.
+    kept_here = df.storageLevel == StorageLevel.NONE
+    source = df.persist(StorageLevel.MEMORY_AND_DISK) if kept_here else df
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     try:
-        n_parts = partitions or _partitions_for(source.count(), int(spark.conf.get("spark.sql.shuffle.partitions")))
         ranged = (
             source.repartitionByRange(n_parts, *order_cols)
             .withColumn(part, F.spark_partition_id())
             .checkpoint(eager=True)
         )
     finally:
-        source.unpersist()
+        if kept_here:
+            source.unpersist()
     sums = [F.sum(src).alias(f"__total_{dst}") for dst, src in running.items()]
     per_part = ranged.groupBy(part).agg(F.count(F.lit(1)).alias("__rows"), *sums)
     # One row per partition, so this window holds at most `n_parts` rows.
