@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import hash_tree, mixing, quality_ledger
+from wordloom.llm import hash_tree, id_store, mixing, quality_ledger, simhash, trie_bpe
+from wordloom.session import work_path
+
+
+def vocabulary(name: str) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -38,3 +46,32 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
     )
+
+
+def token_id_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write every document's token ids to indexed shard files and describe what they hold."""
+    docs = read_documents(spark, root)
+    shards = id_store.write_ids(docs, vocabulary("word_bpe_49k.json"), work_path(spark, "token-ids"), end_id=2)
+    stored = id_store.read_documents_ids(shards, docs)
+    return stored.select(
+        "doc_id", "start", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32")
+    )
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The SimHash fingerprint and group of every document: 3-word shingles, at most 2 bits apart."""
+    found = simhash.near_copies(read_documents(spark, root), shingle=3, max_distance=2)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Encode and decode every document; digests of the ids and of the decoded text."""
+    path = vocabulary("byte_bpe_50k.json")
+    encoded = trie_bpe.encode(read_documents(spark, root), path)
+    decoded = encoded.withColumn("decoded", trie_bpe.decode("token_ids", path, encoded))
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
