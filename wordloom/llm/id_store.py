@@ -33,8 +33,10 @@ from tokenizers import Tokenizer
 MISSING_KEY = -(1 << 63)
 # Bits per key in each array; more make fewer arrays and a larger index.
 BITS_PER_KEY = 2.0
-KNOWN_WORDS = 400_000
+MARKS = (".", ",", ";", ":", "!", "?")
+KNOWN_WORDS = 1_000_000
 LONGEST_KNOWN = 64
+TEXTS_AT_ONCE = 1_000
 SHARDS = "shard bigint, n_docs bigint, n_ids bigint, first_key bigint, last_key bigint, path string"
 
 
@@ -151,19 +153,26 @@ class WordCachingTokenizer:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, words: list[str]) -> None:
+        for start in range(0, len(words), 10_000):
+            part = words[start : start + 10_000]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[word] = np.array(found.ids, dtype=self.dtype).tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [text.replace("\n", " ").split(" ") for text in texts]
         known = self.known
-        new = [piece for piece in set().union(*cut) if piece not in known]
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known.update((piece, np.array(e.ids, dtype=self.dtype).tobytes()) for piece, e in zip(new, encoded))
+        new = {piece for piece in set().union(*cut) if piece not in known}
+        # A word and the mark after it are encoded apart, so words with and without marks share their ids.
+        marked = {piece for piece in new if piece[-1:] in MARKS and piece[:-1].isalpha()}
+        self._learn([word for word in {*(new - marked), *(piece[:-1] for piece in marked), *MARKS} if word not in known])
+        known.update((piece, known[piece[:-1]] + known[piece[-1]]) for piece in marked)
         codes = [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
+        for piece in new:
+            if len(piece) > LONGEST_KNOWN:
+                del known[piece]
         if len(known) > KNOWN_WORDS:
             known.clear()
-        else:
-            for piece in new:
-                if len(piece) > LONGEST_KNOWN:
-                    del known[piece]
         return codes
 
 
@@ -202,8 +211,8 @@ def write_ids(
                 out = out or fs.open_output_stream(f"{name}.ids")
                 keys.append(batch.column(0).to_numpy())
                 texts = batch.column(1)
-                for start in range(0, batch.num_rows, 1000):
-                    codes = tokenizer.encode([t or "" for t in texts.slice(start, 1000).to_pylist()])
+                for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                    codes = tokenizer.encode([t or "" for t in texts.slice(start, TEXTS_AT_ONCE).to_pylist()])
                     lengths += [len(code) // tokenizer.dtype.itemsize + 1 for code in codes]
                     out.write(end.join([*codes, b""]))
         if out:

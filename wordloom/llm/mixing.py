@@ -9,7 +9,7 @@ documents in the order of exponential draws divided by their quality weight)
 up to the remaining budget of words.
 
 Running totals come from a distributed numbering, so a source may hold any
-share of the rows. Missing texts have size 0, a missing source is a source of
+share of the rows. Documents without words are never taken, a missing source is a source of
 its own, repeated rows are separate documents, an empty table gives an empty
 mix, and columns besides those named are ignored.
 """
@@ -101,17 +101,15 @@ def mix(
         running={"upto": "size"},
     )
     # Rows are ordered by source, so words before a source are those of the sources before it.
-    starts = ordered.groupBy("source").agg(F.min(F.col("upto") - F.col("size")).alias("start"))
-    per_source = targets.join(starts, targets["source"].eqNullSafe(starts["source"])).select(
-        targets["source"].alias("of"), "source_size", "target", "start"
-    )
+    starts = ordered.groupBy(F.col("source").alias("of")).agg(F.min(F.col("upto") - F.col("size")).alias("start"))
+    per_source = targets.join(starts, F.col("source").eqNullSafe(F.col("of"))).select("of", "source_size", "target", "start")
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
     rest = F.col("target") - epochs * F.col("source_size")
     # The document on the border is taken when more than half of it fits.
     fits = F.col("upto") - F.col("start") - F.col("size") / 2 <= rest
-    copies = (epochs + F.when(fits & (F.col("size") > 0), 1).otherwise(0)).cast("long")
+    copies = F.when(F.col("size") > 0, epochs + fits.cast("long")).otherwise(0).cast("long")
     return (
-        ordered.join(per_source, ordered["source"].eqNullSafe(per_source["of"]))
+        ordered.join(per_source, F.col("source").eqNullSafe(F.col("of")))
         .withColumn("copies", copies)
         .select(
             F.col("id").alias(id_col), "size", "source_size", "target", "copies",

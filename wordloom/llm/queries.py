@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import hash_tree, id_store, mixing, quality_ledger, simhash, trie_bpe
+from wordloom.llm import hash_tree, id_store, importance, mixing, neighbours, quality_ledger, repeated_passages, simhash, trie_bpe
+from wordloom.llm.columns import words
 from wordloom.session import work_path
 
 
@@ -75,3 +76,28 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document without passages of 35 or more words found elsewhere."""
+    cleaned = repeated_passages.remove_repeated_passages(read_documents(spark, root), window=35)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words("text"), " "), 256).alias("kept_sha256"))
+
+
+def wanted_labels(spark: SparkSession, root: str) -> DataFrame:
+    """(doc_id, wanted): labelled documents of good quality that are not toxic are wanted."""
+    labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")
+    return labels.select("doc_id", ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("wanted"))
+
+
+def importance_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents importance resampling keeps, with their log weights."""
+    docs = read_documents(spark, root)
+    return importance.resample(docs, importance.fit(docs, wanted_labels(spark, root)))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest embeddings found for every fiftieth one."""
+    vectors = spark.read.parquet(f"{root.rstrip('/')}/embeddings.parquet")
+    found = neighbours.nearest(vectors, F.col("vec_id") % 50 == 0, k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")

@@ -89,24 +89,38 @@ def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Edges (a, b) that connect all distinct fingerprints ``f`` at most ``max_distance`` bits apart."""
     if not 0 < max_distance <= 3:
         raise ValueError("max_distance must be 1, 2 or 3")
-    variants = [
-        F.struct(
-            F.lit(i * BITS + bit).alias("variant"),
-            F.lit(_signed((((1 << width) - 1) << first) & ~(1 << bit))).alias("mask"),
-        )
-        for i, (first, width) in enumerate(_segments(max_distance))
-        for bit in range(first, first + width)
-    ]
-    keyed = fingerprints.select("f", F.explode(F.array(*variants)).alias("x")).select(
-        "f", F.xxhash64("x.variant", F.col("f").bitwiseAND(F.col("x.mask"))).alias("key")
+    segments = [(((1 << width) - 1) << first, first, width) for first, width in _segments(max_distance)]
+    struck = [(segment, 1 << bit, bit == first) for segment, first, width in segments for bit in range(first, first + width)]
+    variants = F.array(
+        *[
+            F.struct(
+                F.lit(i).cast("short").alias("variant"), F.lit(_signed(segment & ~bit)).alias("mask")
+            )
+            for i, (segment, bit, _) in enumerate(struck)
+        ]
+    )
+    keyed = fingerprints.select("f", F.explode(variants).alias("x")).select(
+        "f", "x.variant", F.xxhash64("x.variant", F.col("f").bitwiseAND(F.col("x.mask"))).alias("key")
     )
     sharing = keyed.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("n > 1")
     following = Window.partitionBy("key").orderBy("f").rowsBetween(1, PAIRWISE_BUCKET)
+    segment, bit, lowest = (
+        F.get(F.array(*[F.lit(value) for value in values]), F.col("variant").cast("int"))
+        for values in ([_signed(s) for s, _, _ in struck], [_signed(b) for _, b, _ in struck], [low for _, _, low in struck])
+    )
+
+    def linked(other: Column) -> Column:
+        """Close, and under the one key of the segment that stands for this pair."""
+        differs = F.col("f").bitwiseXOR(other)
+        inside = differs.bitwiseAND(F.col("segment"))
+        return (F.bit_count(differs) <= max_distance) & ((inside == F.col("bit")) | (F.col("lowest") & (inside == 0)))
+
     compared = (
         sharing.where(F.col("n") <= PAIRWISE_BUCKET)
         .withColumn("others", F.collect_list("f").over(following))
-        .select("f", F.explode("others").alias("g"))
-        .where(F.bit_count(F.col("f").bitwiseXOR(F.col("g"))) <= max_distance)
+        .where(F.size("others") > 0)
+        .withColumns({"segment": segment, "bit": bit, "lowest": lowest})
+        .select("f", F.explode(F.filter("others", linked)).alias("g"))
         .select(F.col("f").alias("a"), F.col("g").alias("b"))
     )
     near, far = max_distance // 2, max_distance - max_distance // 2

@@ -18,7 +18,6 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -34,8 +33,9 @@ WORD_PATTERN = (
 )
 AT_SPACE = regex.compile(r" (?=\P{White_Space})").split
 BLANK_AFTER_SPACE = re.compile(r" (?=\s)").search
-TEXTS_AT_ONCE = 1_000
-KNOWN_WORDS = 400_000
+TEXTS_AT_ONCE = 500
+MARKS = (".", ",", ";", ":", "!", "?")
+KNOWN_WORDS = 600_000
 LONGEST_KNOWN = 64
 NEVER = 1 << 60
 
@@ -47,20 +47,30 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def _spelling(model: dict) -> list[bytes]:
+    """The bytes of every token by id."""
+    letters = _byte_letters()
+    special = {t["id"]: t["content"].encode() for t in model["added_tokens"]}
+    spelled = {i: bytes(letters[c] for c in t) for t, i in model["model"]["vocab"].items() if i not in special} | special
+    return [spelled.get(i, b"") for i in range(1 + max(spelled))]
+
+
+def decode_ids(ids: bytes, spelled: list[bytes]) -> str:
+    """The text of little-endian 32-bit ids; bytes that are not UTF-8 become replacement characters."""
+    return b"".join(map(spelled.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+
+
 class TrieEncoder:
     """Encodes texts as the vocabulary file of a byte-level tokenizer says."""
 
     def __init__(self, vocabulary: str) -> None:
-        letters = _byte_letters()
-        spell = lambda token: bytes(letters[c] for c in token)
         model = json.loads(vocabulary)
         vocab = model["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
-        self.ids = {spell(t): i for t, i in vocab.items() if t not in self.special}
-        self.spelled: list[bytes] = [b""] * (1 + max([*vocab.values(), *self.special.values()]))
-        for token, i in [*self.ids.items(), *((t.encode(), i) for t, i in self.special.items())]:
-            self.spelled[i] = token
-        self.lengths = sorted({len(t) for t in self.ids})
+        self.spelled = _spelling(model)
+        self.ids = {self.spelled[i]: i for t, i in vocab.items() if t not in self.special}
+        self.longest = max(map(len, self.ids))
+        self.codes = [i.to_bytes(4, "little") for i in range(len(self.spelled))]
         self.rank: dict[tuple[int, int], int] = {}
         parts: dict[int, tuple[int, int, int]] = {}
         for rank, pair in enumerate(model["model"]["merges"]):
@@ -76,7 +86,7 @@ class TrieEncoder:
         self.ids = {t: i for t, i in self.ids.items() if i in reachable}
         self.words: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
-        self.long: set[str] = set()
+        self.passing: set[str] = set()
         special = "|".join(regex.escape(t) for t in sorted(self.special, key=len, reverse=True))
         self.cut_special = regex.compile(f"({special})").split if special else None
         self.cut = regex.compile(WORD_PATTERN).findall
@@ -92,24 +102,26 @@ class TrieEncoder:
     def encode_words(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
         """The ids of each word as little-endian 32-bit numbers, by one walk over their trie."""
         found: dict[bytes, bytes] = {}
-        token_of, beside, lengths = self.ids.get, self.beside, self.lengths
+        token_of, beside, longest = self.ids.get, self.beside, self.longest
         path, last, codes = b"", [-1], [b""]
         for word in sorted(words):
-            shared = len(commonprefix((path, word)))
+            while not word.startswith(path):
+                path = path[:-1]
+            shared = len(path)
             del last[shared + 1 :], codes[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for n in lengths:
-                    token = token_of(word[end - n : end]) if n <= end else None
+                for start in range(end - 1, max(-1, end - 1 - longest), -1):
+                    token = token_of(word[start:end])
                     if token is None:
                         continue
-                    before = last[end - n]
+                    before = last[start]
                     if before < 0:
                         break
                     apart = beside.get((before, token))
                     if apart or apart is None and self.stay_apart(before, token):
                         break
                 last.append(token)
-                codes.append(codes[end - n] + token.to_bytes(4, "little"))
+                codes.append(codes[start] + self.codes[token])
             path = word
             found[word] = codes[-1]
         return found
@@ -153,7 +165,7 @@ class TrieEncoder:
                 code = []
                 for special, first, others in parts:
                     if special:
-                        code.append(self.special[special].to_bytes(4, "little"))
+                        code.append(self.codes[self.special[special]])
                     code += map(word, first)
                     code += map(known, others)
                 codes.append(b"".join(code))
@@ -177,34 +189,38 @@ class TrieEncoder:
     def _learn(self, texts: list[list[tuple[str, list[str], list[str]]]]) -> None:
         """Work out all new words of the texts in one walk."""
         new: set[str] = set()
-        words: set[str] = set()
+        others: set[str] = set()
         for parts in texts:
-            for _, first, others in parts:
-                words.update(first)
-                new.update(others)
-        chunks = {chunk: self.cut(" " + chunk) for chunk in new if chunk not in self.known}
-        for pieces in chunks.values():
-            words.update(pieces)
-        found = self.encode_words([w.encode() for w in words if w not in self.words])
-        self.words.update((w.decode(), code) for w, code in found.items())
-        word = self.words.__getitem__
-        self.known.update((chunk, b"".join(map(word, pieces))) for chunk, pieces in chunks.items())
-        self.long.update(chunk for chunk in chunks if len(chunk) > LONGEST_KNOWN)
+            for _, first, chunks in parts:
+                others.update(first)
+                new.update(chunks)
+        new = {chunk for chunk in new if chunk not in self.known}
+        # Most chunks are a word, or a word and a mark; those share the word's ids.
+        plain = {chunk for chunk in new if chunk.isalpha()}
+        marked = {chunk for chunk in new if chunk[-1:] in MARKS and chunk[:-1].isalpha()}
+        plain.update(core for chunk in marked if (core := chunk[:-1]) not in self.known)
+        pieces = {chunk: self.cut(" " + chunk) for chunk in new - plain - marked}
+        others.update(MARKS, *pieces.values())
+        others = {word for word in others if word not in self.words}
+        found = self.encode_words({*(f" {word}".encode() for word in plain), *(word.encode() for word in others)})
+        self.words.update((word, found[word.encode()]) for word in others)
+        self.known.update((word, found[f" {word}".encode()]) for word in plain)
+        word, known = self.words.__getitem__, self.known
+        known.update((chunk, known[chunk[:-1]] + word(chunk[-1])) for chunk in marked)
+        known.update((chunk, b"".join(map(word, cut))) for chunk, cut in pieces.items())
+        self.passing.update(chunk for chunk in pieces if "\n" in chunk)
+        self.passing.update(chunk for chunk in new if len(chunk) > LONGEST_KNOWN)
 
     def _forget(self) -> None:
         """Keep what is known within fixed bounds."""
-        for chunk in self.long:
+        for chunk in self.passing:
             self.known.pop(chunk, None)
-        self.long.clear()
+        self.passing.clear()
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         if len(self.words) > KNOWN_WORDS:
             self.words.clear()
 
-    def decode(self, ids: bytes) -> str:
-        """The text of little-endian 32-bit ids; bytes that are not UTF-8 become replacement characters."""
-        return b"".join(map(self.spelled.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=2)
 def _encoder(vocabulary: str) -> TrieEncoder:
@@ -224,10 +240,10 @@ def encode(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_c
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary.value)
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(encoder.encode(texts), pa.binary())], names=[id_col, "token_ids"]
-            )
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                codes = encoder.encode([t or "" for t in part.column(1).to_pylist()])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(codes, pa.binary())], names=[id_col, "token_ids"])
 
     kept = docs.select(id_col, text_col)
     return kept.mapInArrow(run, f"`{id_col}` {kept.schema[id_col].dataType.simpleString()}, token_ids binary")
@@ -236,12 +252,11 @@ def encode(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_c
 def decode(token_ids: Column | str, vocabulary_path: str, docs: DataFrame) -> Column:
     """The text that a column of token ids stands for."""
     with open(vocabulary_path, encoding="utf-8") as file:
-        vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
+        spelled = docs.sparkSession.sparkContext.broadcast(_spelling(json.load(file)))
 
     @F.pandas_udf("string")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(vocabulary.value)
         for ids in batches:
-            yield pd.Series([encoder.decode(i or b"") for i in ids], dtype=object)
+            yield pd.Series([decode_ids(i or b"", spelled.value) for i in ids], dtype=object)
 
     return run(token_ids)
