@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import hash_tree, id_store, importance, mixing, neighbours, quality_ledger, repeated_passages, simhash, trie_bpe
+from wordloom.llm import hash_tree, id_store, importance, main_text, mixing, neighbours, quality_ledger, repeated_passages, simhash, trie_bpe
 from wordloom.llm.columns import words
 from wordloom.session import work_path
 
@@ -101,3 +101,10 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     vectors = spark.read.parquet(f"{root.rstrip('/')}/embeddings.parquet")
     found = neighbours.nearest(vectors, F.col("vec_id") % 50 == 0, k=5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.parquet(f"{root.rstrip('/')}/pages.parquet")
+    texts = main_text.extract_main_text(pages, main_text.train(spark))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
