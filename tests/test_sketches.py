@@ -38,9 +38,9 @@ def test_heavy_hitters_with_tiny_capacity_keep_guarantee(spark):
     # Made-up token stream: one word is 30% of all tokens, the rest are rare.
     rows = [("hot",)] * 3000 + [(f"w{i}",) for i in range(7000)]
     tokens = spark.createDataFrame(rows, "word string").repartition(4)
-    got = {r["word"]: r["n_est"] for r in heavy_hitters(tokens, share=0.1, capacity=50).collect()}
+    got = {r["word"]: r["n_est"] for r in heavy_hitters(tokens, share=0.1, tracked=50).collect()}
     assert set(got) == {"hot"}
-    assert 3000 - 10000 / 51 <= got["hot"] <= 3000
+    assert abs(got["hot"] - 3000) <= 10000 / 50
 
 
 def test_stop_word_estimates(spark):
@@ -52,7 +52,7 @@ def test_stop_word_estimates(spark):
             assert word in est
     for word, n_est in est.items():
         assert exact.get(word, 0) > 3600
-        assert abs(n_est - exact[word]) <= 0.1 * exact[word]
+        assert n_est == exact[word]
 
 
 def test_doc_distinct_within_five_percent(spark):

@@ -28,7 +28,11 @@ LINE_BREAK = r"[\r\n]"
 
 # A run with the blanks around it becomes LF + run + LF; splitting on CR/LF
 # then yields runs, stretches between runs, and the sub-line cuts in one pass.
-_RUN_WITH_BLANKS = INLINE_BLANK + "*(" + WORD_CHAR + "+)" + INLINE_BLANK + "*"
+# Blanks before a run match from the first of them only and are not given back,
+# so a long stretch of blanks is read once, not once from each blank.
+_RUN_WITH_BLANKS = (
+    "(?:(?<!" + INLINE_BLANK + ")" + INLINE_BLANK + "++)?(" + WORD_CHAR + "++)" + INLINE_BLANK + "*+"
+)
 
 # Which pieces count as tokens, by tokenizer mode.
 TOKEN_PATTERNS = {

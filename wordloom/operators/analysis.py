@@ -47,7 +47,7 @@ def case_variants(case_counts: DataFrame) -> DataFrame:
     """Lower-cased forms spelled in two or more ways: word, n_variants, variants, n."""
     grouped = case_counts.groupBy(F.lower("word").alias("word")).agg(
         F.count(F.lit(1)).alias("n_variants"),
-        F.array_sort(F.collect_list("word")).alias("variants"),
+        F.sort_array(F.collect_list("word")).alias("variants"),
         F.sum("n").cast("bigint").alias("n"),
     )
     return grouped.where(F.col("n_variants") >= 2)
@@ -109,7 +109,7 @@ def vocabulary_growth(file_tokens: DataFrame, files: DataFrame) -> DataFrame:
 def base_name_collisions(current: DataFrame) -> DataFrame:
     """Document names shared by two or more current paths: doc, n_paths, paths."""
     grouped = current.groupBy("doc").agg(
-        F.count(F.lit(1)).alias("n_paths"), F.array_sort(F.collect_list("path")).alias("paths")
+        F.count(F.lit(1)).alias("n_paths"), F.sort_array(F.collect_list("path")).alias("paths")
     )
     return grouped.where(F.col("n_paths") >= 2)
 

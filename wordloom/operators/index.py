@@ -26,14 +26,14 @@ def inverted_index(tf: DataFrame, doc: str = "doc", docs: str = "docs") -> DataF
     Empty document names are left out. Columns: word, docs, n_docs.
     """
     listed = tf.where(F.col(doc) != "").select("word", doc).distinct()
-    grouped = listed.groupBy("word").agg(F.array_sort(F.collect_list(doc)).alias(docs))
+    grouped = listed.groupBy("word").agg(F.sort_array(F.collect_list(doc)).alias(docs))
     return grouped.withColumn(f"n_{docs}", F.size(docs).cast("bigint"))
 
 
 def frequency_index(tf: DataFrame) -> DataFrame:
     """One row per word: postings, the (doc, tf) pairs sorted by doc."""
     entry = F.struct(F.col("doc"), F.col("tf").cast("bigint").alias("tf"))
-    return tf.groupBy("word").agg(F.array_sort(F.collect_list(entry)).alias("postings"))
+    return tf.groupBy("word").agg(F.sort_array(F.collect_list(entry)).alias("postings"))
 
 def number_terms(index: DataFrame) -> DataFrame:
     """Add term_id = 1..N in byte order of the words, one global numbering.

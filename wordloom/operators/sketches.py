@@ -2,29 +2,25 @@
 
 * Distinct words: HyperLogLog++ (``approx_count_distinct``), per corpus,
   per document or per day.
-* Heavy hitters: a Misra-Gries summary per input partition, kept to a fixed
-  number of counters, then merged across partitions with one ``groupBy``.
-  Each merged count undercounts by at most N / (capacity + 1), N being the
-  number of tokens, and never overcounts.
-* Stop words: token occurrences are sampled with a fixed hash of their
-  position, so every run keeps the same sample; counts are scaled back up.
+* Heavy hitters: Spark's frequent-items sketch (``approx_top_k``), which
+  tracks a fixed number of words.
+* Stop words: tokens are first counted by hash bucket, and words are counted
+  one by one only in buckets that exceed the threshold as a whole. No token is
+  left out, so the counts are exact.
 * Posting-list quantiles: ``percentile_approx``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Relative standard deviation asked of HyperLogLog++ estimates.
 DISTINCT_RSD = 0.01
-# Counters kept by each partition's heavy-hitter summary.
-HEAVY_HITTER_CAPACITY = 50_000
-# Share of token occurrences kept by the stop-word sample.
-STOP_WORD_SAMPLE = 0.5
+# Words tracked by the heavy-hitter sketch.
+HEAVY_HITTERS_TRACKED = 100_000
+# Buckets in which the stop-word search first counts.
+STOP_WORD_BUCKETS = 1 << 20
 
 
 def approx_distinct_words(tokens: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -58,60 +54,31 @@ def approx_distinct_per_day(
     )
 
 
-def _misra_gries(capacity: int):
-    """A per-partition function folding word batches into a bounded summary."""
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            counts = batch["word"].value_counts()
-            total += int(counts.sum())
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                # Subtract the (capacity+1)-th largest count from every
-                # counter and keep the positive ones (a mergeable summary).
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        words = pd.DataFrame({"word": summary.index.astype(object), "n": summary.values.astype("int64")})
-        yield pd.concat([words, pd.DataFrame({"word": [None], "n": [total]})], ignore_index=True)
-
-    return summarize
-
-
-def heavy_hitters(tokens: DataFrame, share: float = 0.01, capacity: int = HEAVY_HITTER_CAPACITY) -> DataFrame:
+def heavy_hitters(tokens: DataFrame, share: float = 0.01, tracked: int = HEAVY_HITTERS_TRACKED) -> DataFrame:
     """Words whose count may exceed ``share`` of all tokens, with estimates.
 
-    Every word above ``share`` of all tokens is listed; no word below
-    ``share / 2`` is. ``n_est`` undercounts by at most N / (capacity + 1).
+    One aggregate over the tokens yields the most frequent words and the number
+    of tokens. Words estimated at over three quarters of the share are listed:
+    the sketch's error is far below the remaining quarter.
     """
-    partial = tokens.select("word").mapInPandas(_misra_gries(capacity), "word string, n bigint")
-    merged = partial.groupBy("word").agg(F.sum("n").alias("n"))
-    total = merged.where(F.col("word").isNull()).select("n").scalar()
-    # Keep words whose estimate is above 3/4 of the share: the undercount
-    # bound keeps every word above the share, and estimates never exceed
-    # true counts, so words under half the share stay out.
-    return merged.where(F.col("word").isNotNull() & (F.col("n") > total * (0.75 * share))).select(
-        "word", F.col("n").cast("double").alias("n_est")
+    most = int(2 / share)
+    found = tokens.agg(F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    words = found.select("n", F.explode("top").alias("w"))
+    return words.where(F.col("w.count") > F.col("n") * (0.75 * share)).select(
+        F.col("w.item").alias("word"), F.col("w.count").cast("double").alias("n_est")
     )
 
 
-def sampled_word_counts(positioned_tokens: DataFrame, rate: float = STOP_WORD_SAMPLE) -> DataFrame:
-    """Word counts estimated from a fixed hash sample of token occurrences.
+def approx_frequent(tokens: DataFrame, threshold: int, buckets: int = STOP_WORD_BUCKETS) -> DataFrame:
+    """Words counted more than ``threshold`` times: word, n_est.
 
-    ``positioned_tokens`` needs (file_id, byte_offset, pos, word). The
-    occurrence at a given position is kept when its hash falls below
-    ``rate``; the count of kept occurrences is divided by ``rate``.
+    At most (tokens / threshold) buckets can exceed the threshold, so few words
+    are left to be counted by name.
     """
-    buckets = 1 << 20
-    keep = F.pmod(F.xxhash64("file_id", "byte_offset", "pos"), F.lit(buckets)) < int(rate * buckets)
-    sampled = positioned_tokens.where(keep)
-    return sampled.groupBy("word").agg((F.count(F.lit(1)) / rate).alias("n_est"))
-
-
-def approx_frequent(positioned_tokens: DataFrame, threshold: int, rate: float = STOP_WORD_SAMPLE) -> DataFrame:
-    """Words whose estimated count is above ``threshold``: word, n_est."""
-    return sampled_word_counts(positioned_tokens, rate).where(F.col("n_est") > threshold)
+    hashed = tokens.select("word", F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("bucket"))
+    full = hashed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > threshold).select("bucket")
+    counted = hashed.join(full, "bucket", "left_semi").groupBy("word").agg(F.count(F.lit(1)).cast("double").alias("n_est"))
+    return counted.where(F.col("n_est") > threshold)
 
 
 def posting_length_quantiles(index: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -34,18 +34,6 @@ def tokenize(
     return exploded.where(is_token("word", mode))
 
 
-def tokenize_with_position(
-    corpus: DataFrame,
-    text: str = "line",
-    keep: Sequence[str] = ("doc",),
-    case_sensitive: bool = False,
-    mode: str = "range",
-) -> DataFrame:
-    """As ``tokenize``, plus ``pos``: the piece's position within its line."""
-    exploded = corpus.select(*keep, F.posexplode(pieces(text, case_sensitive)).alias("pos", "word"))
-    return exploded.where(is_token("word", mode))
-
-
 def rejected_pieces(corpus: DataFrame, text: str = "line", keep: Sequence[str] = ("doc",)) -> DataFrame:
     """The non-empty pieces that fail the token test, with the cause.
 

@@ -118,7 +118,9 @@ def apply_batch(
     touched = sorted(r["bucket"] for r in newest.select("bucket").distinct().collect())
 
     writes = newest.where((F.col("op") == "write") & ~is_hidden(base_name("path"))).select("file_id", "path", "bucket")
-    version_lines = best_delivery(lines.join(writes.select("file_id"), "file_id", "left_semi"))
+    version_lines = best_delivery(
+        lines.join(writes.select("file_id"), "file_id", "left_semi").repartition("file_id", "byte_offset")
+    )
     fresh = term_frequencies(
         tokenize(version_lines.join(writes, "file_id"), keep=("path", "bucket")), doc="path"
     ).join(writes.select("path", "bucket").distinct(), "path")

@@ -375,8 +375,7 @@ def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_stop_words(spark: SparkSession, root: str) -> DataFrame:
     """Stop words estimated from a fixed sample of token occurrences."""
-    positioned = tokens.tokenize_with_position(_corpus(spark, root), keep=("file_id", "byte_offset"))
-    return sketches.approx_frequent(positioned, counts.STOP_WORD_THRESHOLD)
+    return sketches.approx_frequent(_tokens(spark, root, keep=()), counts.STOP_WORD_THRESHOLD)
 
 
 def approx_doc_distinct_words(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,6 @@ names in ``spark.checkpoint.dir``. That folder must be on shared storage
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -97,34 +96,21 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/wordloom/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path for ``path``, or None for remote storage."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
+def _hadoop_path(spark: SparkSession, path: str):
+    """The file system Spark reads and writes ``path`` on, and the path there."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system it names (any Hadoop FS)."""
-    local = local_path(path)
-    if local is not None and os.path.isabs(local):
-        return os.path.exists(local)
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _hadoop_path(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside ``path`` (any Hadoop FS)."""
-    local = local_path(path)
-    if local is not None and os.path.isabs(local):
-        return sorted(os.listdir(local)) if os.path.isdir(local) else []
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _hadoop_path(spark, path)
     if not fs.exists(hadoop_path):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(hadoop_path))
@@ -132,10 +118,5 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 def is_dir(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder on the file system it names (any Hadoop FS)."""
-    local = local_path(path)
-    if local is not None and os.path.isabs(local):
-        return os.path.isdir(local)
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _hadoop_path(spark, path)
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())

@@ -83,8 +83,13 @@ def read_corpus(listing: DataFrame, lines: DataFrame) -> DataFrame:
     """
     current = current_files(listing).select("file_id", "path", "doc")
     # path and doc depend on file_id alone, so they ride along in the grouping
-    # key instead of needing a second join after de-duplication.
-    kept = lines.select("file_id", "byte_offset", "line", "read_at").join(current, "file_id")
+    # key instead of needing a second join after de-duplication. Without the
+    # repartition a sort-merge join would leave each file in a single task.
+    kept = (
+        lines.select("file_id", "byte_offset", "line", "read_at")
+        .join(current, "file_id")
+        .repartition("file_id", "byte_offset")
+    )
     return best_delivery(kept, keys=("file_id", "byte_offset", "path", "doc")).select(*CORPUS_COLUMNS)
 
 
@@ -100,6 +105,7 @@ def line_quarantine(listing: DataFrame, lines: DataFrame) -> DataFrame:
     grouped = (
         lines.select("file_id", "byte_offset")
         .join(status, "file_id", "left")
+        .repartition("file_id", "byte_offset")
         .withColumn("reason", F.coalesce(F.col("status"), F.lit("unlisted")))
         .groupBy("file_id", "byte_offset", "reason")
         .agg(F.count(F.lit(1)).alias("n"))

@@ -50,8 +50,10 @@ def write_word_list(words: DataFrame, path: str, order: list | None = None) -> s
     given order (a word list is loaded whole by every task that uses it, so
     it is small by nature); readers take the newest complete version.
     """
-    ordered = words.orderBy(*order) if order else words
-    return publish_table(ordered.select(F.col("word").alias("value")).coalesce(1), path, fmt="text")
+    # Sorted after the move to one partition: merging sorted partitions keeps no order.
+    single = words.repartition(1)
+    ordered = single.sortWithinPartitions(*order) if order else single
+    return publish_table(ordered.select(F.col("word").alias("value")), path, fmt="text")
 
 
 def read_word_list(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
