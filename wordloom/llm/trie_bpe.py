@@ -35,7 +35,7 @@ AT_SPACE = regex.compile(r" (?=\P{White_Space})").split
 BLANK_AFTER_SPACE = re.compile(r" (?=\s)").search
 TEXTS_AT_ONCE = 500
 MARKS = (".", ",", ";", ":", "!", "?")
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 200_000
 LONGEST_KNOWN = 64
 NEVER = 1 << 60
 
