@@ -68,7 +68,7 @@ def _parts(texts: DataFrame, window: int) -> DataFrame:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 rows = batch.slice(at, ROWS_AT_ONCE)
                 parts, counts, owners = [], [], []
-                for i, text in enumerate(rows.column(1).to_pylist()):
+                for i, text in enumerate(rows.column(1).field("text").to_pylist()):
                     words = text.split()
                     if len(words) >= window:
                         part, n = np.unique(_chosen_parts(word_hashes(words), window)[1], return_counts=True)
@@ -94,7 +94,7 @@ def _edges(texts: DataFrame, window: int) -> DataFrame:
                 rows = batch.slice(at, ROWS_AT_ONCE)
                 edges, checks, places, owners = [], [], [], []
                 lists = rows.column(2)
-                for i, text in enumerate(rows.column(1).to_pylist()):
+                for i, text in enumerate(rows.column(1).field("text").to_pylist()):
                     hashes = word_hashes(text.split())
                     repeated = lists[i].values.to_numpy(zero_copy_only=False).view(np.uint64)
                     place = np.nonzero(np.isin(_chosen_parts(hashes, window)[0], repeated))[0]
@@ -142,24 +142,26 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "d
     document's other columns. A document without an id has no place that
     others could refer to: it is neither cut nor a reason to cut others.
     """
-    spark = docs.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The texts move once; every later step that needs them joins on the id where they are.
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (id_col, text_col)]
-    texts = docs.select(
+    everything = docs.select(
         F.col(id_col).alias("id"),
-        text_or_empty(text_col).cast("binary").alias("text"),
-        F.struct(*others or [F.lit(None).cast("int").alias("none")]).alias("rest"),
-    ).repartition(n_parts, "id")
+        F.struct(
+            text_or_empty(text_col).cast("binary").alias("text"),
+            F.struct(*others or [F.lit(None).cast("int").alias("none")]).alias("rest"),
+        ).alias("doc"),
+    )
+    # Every step that joins documents on their id takes them whole and without
+    # missing ids, so that Spark moves them once and uses the exchange again.
+    texts = everything.where(F.col("id").isNotNull())
     digests = docs.select(F.col(id_col).alias("id"), F.sha2(text_or_empty(text_col), 256).alias("digest"))
     shared = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
     copies = digests.join(shared, "digest").groupBy("id").agg(F.max("copies").alias("copies"), F.min(F.col("id") != F.col("first")).alias("later"))
-    distinct = texts.select("id", "text").join(copies.where("later").select("id"), "id", "left_anti")
+    distinct = texts.join(copies.where("later").select("id"), "id", "left_anti")
 
     parts = _parts(distinct, window)
     repeated = parts.groupBy("part").agg(F.sum("n").alias("n")).where("n > 1").select("part")
     marked = parts.join(repeated, "part").groupBy("id").agg(F.collect_set("part").alias("parts"))
-    edges = _edges(distinct.join(marked, "id").select("id", "text", "parts"), window)
+    edges = _edges(distinct.join(marked, "id").select("id", "doc", "parts"), window)
     counts = edges.groupBy("edge", "check").agg(F.count(F.lit(1)).cast("int").alias("n")).where("n > 1")
     found = (
         edges.join(counts, ["edge", "check"]).groupBy("id").agg(F.collect_list(F.struct("at", "n")).alias("found"))
@@ -171,7 +173,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "d
                 rows = batch.slice(begin, ROWS_AT_ONCE)
                 columns: list[list] = [[], [], [], []]
                 found, copies = rows.column(2), rows.column(3).to_pylist()
-                for i, text in enumerate(rows.column(1).to_pylist()):
+                for i, text in enumerate(rows.column(1).field("text").to_pylist()):
                     n_words = len(text.split())
                     gone = np.zeros(n_words, bool)
                     paths: list[dict[str, int]] = []
@@ -186,7 +188,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "d
                     for column, value in zip(columns, (n_words, int(gone.sum()), paths, kept.decode("utf-8", "replace"))):
                         column.append(value)
                 arrays = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), path_type, pa.string()))]
-                yield pa.RecordBatch.from_arrays([rows.column(0), *arrays, rows.column(4)], names=result.names)
+                yield pa.RecordBatch.from_arrays([rows.column(0), *arrays, rows.column(1).field("rest")], names=result.names)
 
     path_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("occurrences", pa.int64())]))
     joined = texts.join(found, "id", "left").join(copies.select("id", "copies"), "id", "left")
@@ -197,6 +199,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "d
         .add("n_removed", LongType())
         .add("paths", ArrayType(spans))
         .add("text", StringType())
-        .add(texts.schema["rest"])
+        .add("rest", texts.schema["doc"].dataType["rest"].dataType)
+    )
+    joined = joined.select("id", "doc", "found", "copies")
+    unnamed = everything.where(F.col("id").isNull()).select(
+        "id", "doc", *[F.lit(None).cast(joined.schema[c].dataType).alias(c) for c in ("found", "copies")]
     )
-    return joined.select("id", "text", "found", "copies", "rest").mapInArrow(run, result).withColumnRenamed("id", id_col)
+    return joined.union(unnamed).mapInArrow(run, result).withColumnRenamed("id", id_col)
