@@ -33,7 +33,7 @@ WORD_PATTERN = (
 )
 AT_SPACE = regex.compile(r" (?=\P{White_Space})").split
 BLANK_AFTER_SPACE = re.compile(r" (?=\s)").search
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 200
 MARKS = (".", ",", ";", ":", "!", "?")
 KNOWN_WORDS = 200_000
 LONGEST_KNOWN = 64
@@ -72,16 +72,13 @@ class TrieEncoder:
         self.longest = max(map(len, self.ids))
         self.codes = [i.to_bytes(4, "little") for i in range(len(self.spelled))]
         self.rank: dict[tuple[int, int], int] = {}
-        parts: dict[int, tuple[int, int, int]] = {}
+        self.parts: dict[int, tuple[int, int, int]] = {}
         for rank, pair in enumerate(model["model"]["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             a, b, whole = vocab[left], vocab[right], vocab[left + right]
             self.rank.setdefault((a, b), rank)
-            parts.setdefault(whole, (rank, a, b))
-        # What stands at a token's right and left edge while it is being merged, and until which merge.
-        self.right_edge = {i: self._edge(i, parts, 2) for i in self.ids.values()}
-        self.left_edge = {i: self._edge(i, parts, 1) for i in self.ids.values()}
-        self.beside: dict[tuple[int, int], bool] = {}
+            self.parts.setdefault(whole, (rank, a, b))
+        self.beside: dict[int, bool] = {}
         reachable = self._reachable()
         self.ids = {t: i for t, i in self.ids.items() if i in reachable}
         self.words: dict[str, bytes] = {}
@@ -91,9 +88,9 @@ class TrieEncoder:
         self.cut_special = regex.compile(f"({special})").split if special else None
         self.cut = regex.compile(WORD_PATTERN).findall
 
-    @staticmethod
-    def _edge(token: int, parts: dict[int, tuple[int, int, int]], side: int) -> list[tuple[int, int]]:
-        edge, until = [(token, NEVER)], NEVER
+    def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
+        """What stands at a token's left (1) or right (2) edge while it is being merged, and until which merge."""
+        edge, parts = [(token, NEVER)], self.parts
         while token in parts:
             until, token = parts[token][0], parts[token][side]
             edge.append((token, until))
@@ -117,7 +114,7 @@ class TrieEncoder:
                     before = last[start]
                     if before < 0:
                         break
-                    apart = beside.get((before, token))
+                    apart = beside.get(before << 32 | token)
                     if apart or apart is None and self.stay_apart(before, token):
                         break
                 last.append(token)
@@ -132,18 +129,18 @@ class TrieEncoder:
         A merge across the border happens if both edges are still there by
         then; of equal merges the left one goes first.
         """
-        rank = self.rank.get
+        rank, left_edge = self.rank.get, self._edge(b, 1)
         return not any(
             (r := rank((x, y), NEVER)) < into and r < until_x and r <= until_y
-            for x, until_x in self.right_edge[a]
-            for y, until_y in self.left_edge[b]
+            for x, until_x in self._edge(a, 2)
+            for y, until_y in left_edge
         )
 
     def stay_apart(self, a: int, b: int) -> bool:
         """Whether merging leaves the border between neighbours ``a`` and ``b``."""
         if len(self.beside) >= KNOWN_WORDS:
             self.beside.clear()
-        found = self.beside[a, b] = self._joins(a, b, NEVER)
+        found = self.beside[a << 32 | b] = self._joins(a, b, NEVER)
         return found
 
     def _reachable(self) -> set[int]:
