@@ -35,6 +35,7 @@ def frequency_index(tf: DataFrame) -> DataFrame:
     entry = F.struct(F.col("doc"), F.col("tf").cast("bigint").alias("tf"))
     return tf.groupBy("word").agg(F.sort_array(F.collect_list(entry)).alias("postings"))
 
+
 def number_terms(index: DataFrame) -> DataFrame:
     """Add term_id = 1..N in byte order of the words, one global numbering.
 
@@ -58,6 +59,49 @@ def render_index(numbered: DataFrame) -> DataFrame:
     return numbered.select("term_id", text.alias("text"))
 
 
+def render_documents(numbered: DataFrame) -> DataFrame:
+    """Text lines of a numbered document-list index: term_id, text.
+
+    ``text`` is the word, a tab, its documents and the term id, joined by
+    blanks, e.g. ``cat\\ta.txt b.txt 3``.
+    """
+    text = F.concat(F.col("word"), F.lit("\t"), F.array_join("docs", " "), F.lit(" "), F.col("term_id").cast("string"))
+    return numbered.select("term_id", text.alias("text"))
+
+
+def postings(index: DataFrame, *keep: str) -> DataFrame:
+    """The long form (word, doc, tf) of a frequency index, with the ``keep`` columns."""
+    return index.select(*keep, "word", F.explode("postings").alias("p")).select(*keep, "word", "p.doc", "p.tf")
+
+
+def index_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Postings that differ between two numbered frequency indexes.
+
+    One row per (word, doc) that only one index has or counts differently,
+    with each index's term id of the word and its count. A word that merely
+    moved to another term id is no change.
+    """
+    before = postings(old).withColumnRenamed("tf", "old_tf")
+    after = postings(new).withColumnRenamed("tf", "new_tf")
+    changed = before.join(after, ["word", "doc"], "full").where(~F.col("old_tf").eqNullSafe(F.col("new_tf")))
+    for index, name in ((old, "old_term_id"), (new, "new_term_id")):
+        changed = changed.join(index.select("word", F.col("term_id").alias(name)), "word", "left")
+    return changed.select("word", "doc", "old_term_id", "new_term_id", "old_tf", "new_tf")
+
+
+def tfidf(tf: DataFrame) -> DataFrame:
+    """Term frequencies with df, the word's documents, and a weight.
+
+    The weight is ``tf * ln(1 + N / df)`` for N documents, scaled so that the
+    squared weights of each document sum to one. ``tf`` is read several times.
+    """
+    n_docs = tf.select("doc").distinct().count()
+    df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    raw = tf.join(df, "word").withColumn("raw", F.col("tf") * F.log(1 + F.lit(n_docs) / F.col("df")))
+    norms = raw.groupBy("doc").agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"))
+    return raw.join(norms, "doc").select("word", "doc", "tf", "df", (F.col("raw") / F.col("norm")).alias("weight"))
+
+
 def merge_postings(entries: DataFrame, fold_case: bool = True) -> DataFrame:
     """Merge long-form posting entries (word, doc, tf) from several indexes.
 

@@ -9,6 +9,9 @@ returns its main result.
   document, gather postings, number the words, write the index.
 * ``index_corpus_job``: derive the stop list from the corpus itself and
   build the frequency index without it, tokenizing the corpus only once.
+* ``inverted_index_text_job``: the document-list index as text lines.
+* ``merged_index_job``: one stored index per collection, merged into one.
+* ``tfidf_index_job``: every posting with its TF-IDF weight.
 
 Every write is an action; a failing stage raises, so a run either finishes
 or reports the error.
@@ -23,21 +26,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.operators.counts import STOP_WORD_THRESHOLD, TOP_K, frequent, rank_words, word_counts
-from wordloom.operators.index import frequency_index, inverted_index, number_terms, term_frequencies
+from wordloom.operators.index import (
+    frequency_index,
+    inverted_index,
+    merge_postings,
+    number_terms,
+    postings,
+    render_documents,
+    term_frequencies,
+    tfidf,
+)
+from wordloom.operators.ordering import number_rows
 from wordloom.operators.stats import document_stats, piece_frequencies
 from wordloom.operators.tokens import remove_words, tokenize
 from wordloom.sinks.files import (
+    INDEX_SCHEMA,
     publish_table,
     read_index_table,
     read_published,
     write_counts_text,
     write_index,
 )
+from wordloom.sources.listing import with_collection
 from wordloom.sources.word_lists import write_word_list
 
 log = logging.getLogger(__name__)
 
 INVERTED_SCHEMA = "term_id bigint, word string, docs array<string>"
+WEIGHTED_SCHEMA = "word string, doc string, tf bigint, df bigint, weight double"
 
 
 def stop_words_job(
@@ -124,6 +140,53 @@ def index_corpus_job(
     return read_index_table(spark, output)
 
 
+def inverted_index_text_job(
+    corpus: DataFrame, stop: DataFrame, output: str, case_sensitive: bool = False, skip: DataFrame | None = None
+) -> DataFrame:
+    """Write the document-list index as text lines in word order; returns (term_id, text).
+
+    Words on the ``stop`` and ``skip`` lists are left out where they are
+    spelled exactly as listed.
+    """
+    tf = remove_words(term_frequencies(tokenize(corpus, case_sensitive=case_sensitive)), stop)
+    if skip is not None:
+        tf = remove_words(tf, skip)
+    lines = render_documents(number_terms(inverted_index(tf))).checkpoint()
+    publish_table(lines.orderBy("term_id").select(F.col("text").alias("value")), output, fmt="text")
+    return lines
+
+
+def merged_index_job(corpus: DataFrame, stop: DataFrame, parts: str, output: str) -> DataFrame:
+    """Index every collection on its own, then merge the stored indexes.
+
+    The collections' indexes, each numbered from 1, go to ``parts``, one
+    folder per collection. The merged index in ``output`` is built from these
+    alone and tells in how many of them a word is (``n_indexes``).
+    """
+    spark = corpus.sparkSession
+    tokens = remove_words(tokenize(with_collection(corpus), keep=("collection", "doc")), stop)
+    tf = tokens.groupBy("collection", "word", "doc").agg(F.count(F.lit(1)).alias("tf")).checkpoint()
+    entry = F.struct("doc", "tf")
+    indexes = tf.groupBy("collection", "word").agg(F.sort_array(F.collect_list(entry)).alias("postings"))
+    places = number_rows(tf.select("collection", "word").distinct(), ["collection", "word"], name="place")
+    first = places.groupBy("collection").agg(F.min("place").alias("first"))
+    ids = places.join(first, "collection").select("collection", "word", (F.col("place") - F.col("first") + 1).alias("term_id"))
+    publish_table(indexes.join(ids, ["collection", "word"]), parts, partition_by=["collection"])
+
+    stored = read_published(spark, parts, f"{INDEX_SCHEMA}, collection string")
+    found_in = stored.groupBy("word").agg(F.count(F.lit(1)).alias("n_indexes"))
+    merged = number_terms(frequency_index(merge_postings(postings(stored), fold_case=False)))
+    publish_table(merged.join(found_in, "word").select("term_id", "word", "postings", "n_indexes"), output)
+    return read_published(spark, output, f"{INDEX_SCHEMA}, n_indexes bigint")
+
+
+def tfidf_index_job(corpus: DataFrame, stop: DataFrame, output: str) -> DataFrame:
+    """Write every posting with its TF-IDF weight; returns the table as read back."""
+    tf = term_frequencies(remove_words(tokenize(corpus), stop)).checkpoint()
+    publish_table(tfidf(tf), output)
+    return read_published(corpus.sparkSession, output, WEIGHTED_SCHEMA)
+
+
 def run_stop_words(
     spark,
     inputs: list[str],

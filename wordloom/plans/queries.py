@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.operators import analysis, counts, index, lookups, sketches, stats, tokens
+from wordloom.operators import analysis, cooccurrence, counts, index, lookups, sketches, stats, tokens
 from wordloom.plans import incremental, jobs
 from wordloom.session import work_path
 from wordloom.sinks import files
@@ -435,6 +435,39 @@ def index_corpus_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.index_corpus_job(_corpus(spark, root), f"{out}/index", f"{out}/stop_list")
 
 
+def inverted_index_text_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the document-list index as text, with case kept and the editorial skip list."""
+    skip = word_lists.read_skip_list(read_table(spark, root, "word_lists"))
+    out = work_path(spark, "inverted_index_text_job")
+    return jobs.inverted_index_text_job(_corpus(spark, root), _stop(spark, root), out, case_sensitive=True, skip=skip)
+
+
+def merge_stored_indexes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Index each collection on its own and merge the stored indexes."""
+    out = work_path(spark, "merge_stored_indexes_job")
+    return jobs.merged_index_job(_corpus(spark, root), _stop(spark, root), f"{out}/collections", f"{out}/index")
+
+
+def tfidf_index_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every posting with its TF-IDF weight."""
+    return jobs.tfidf_index_job(_corpus(spark, root), _stop(spark, root), work_path(spark, "tfidf_index_job"))
+
+
+def index_diff(spark: SparkSession, root: str, as_of: str = "2026-03-18 00:00:00+00:00") -> DataFrame:
+    """What changed between the index as of a moment and the present one."""
+    moment, out = F.lit(as_of).cast("timestamp"), work_path(spark, "index_diff")
+    earlier = listing.read_corpus(
+        _listing(spark, root).where(F.col("listed_at") < moment), _lines(spark, root).where(F.col("read_at") < moment)
+    )
+    old = jobs.frequency_index_job(earlier, _stop(spark, root), f"{out}/old")
+    return index.index_changes(old, jobs.frequency_index_job(_corpus(spark, root), _stop(spark, root), f"{out}/new"))
+
+
+def term_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of indexed words that at least a tenth of all documents share."""
+    return cooccurrence.shared_documents(_indexed_tf(spark, root))
+
+
 # ---------------------------------------------------------------- round trips
 
 def counts_text_roundtrip(spark: SparkSession, root: str) -> DataFrame:

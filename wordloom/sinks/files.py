@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,14 +73,14 @@ def _version_name() -> str:
     return f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def publish_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+def publish_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a new version of the table at ``path``; returns its folder.
 
     Nothing at ``path`` is removed: the new version goes to a fresh folder
     and becomes visible once Spark's commit has written its ``_SUCCESS``.
     """
     version = f"{path.rstrip('/')}/{_version_name()}"
-    df.write.mode("errorifexists").format(fmt).save(version)
+    df.write.mode("errorifexists").format(fmt).partitionBy(*partition_by).save(version)
     return version
 
 
