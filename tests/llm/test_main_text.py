@@ -36,3 +36,13 @@ def test_extracts_unseen_layouts(spark):
     got = main_text.extract_main_text(frame, forest).collect()
     assert len(got) == len(rows) and got[0].text == got[1].text == "" and got[4].text == text
     assert main_text.extract_main_text(frame.limit(0), forest).count() == 0
+
+
+def test_text_after_elements_that_only_look_skipped_is_kept():
+    # A made-up page of custom elements and drawings around its text.
+    html = (
+        '<svg-icon name="a"></svg-icon><p>one</p><select-menu>two</select-menu><template-x><p>three</p></template-x>'
+        '<svg class="b" title="x > y"/><p>four</p><svg/><p>five</p><svg viewBox="0 0 1 1"><path d="M0"/><text>no</text></svg><p>six</p>'
+        "<svg class=c/><text>no</text></svg><SVG\n/><p>seven</p><script src=/a/>no</script><p>eight</p>"
+    )
+    assert [text for _, text in page_tree.parse(html).blocks] == ["one", "two", "three", "four", "five", "six", "seven", "eight"]

@@ -10,7 +10,9 @@ import numpy as np
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|title)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
+    # A self-closed svg is empty; a slash at the end of an unquoted value belongs to the value.
+    r"|<svg(?=[\s/>])(?:[^>=/]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+)?|/(?!>))*+/>"
+    r"|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|title)(?=[\s/>])[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attrs>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-z!?][^>]*+>",
     re.IGNORECASE | re.DOTALL,
