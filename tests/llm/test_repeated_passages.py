@@ -50,5 +50,19 @@ def test_missing_ids_and_empty_table(spark):
     text = " ".join(map(str, range(60)))
     docs = spark.createDataFrame([(None, text + " end"), (1, "start " + text), (2, text + " x"), (None, None)], "doc_id long, text string")
     got = sorted((r.n_words, r.n_removed) for r in remove_repeated_passages(docs).collect())
-    assert got == [(0, 0), (61, 0), (61, 60), (61, 60)]
+    assert got == [(0, 0), (61, 60), (61, 60), (61, 60)]
     assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_texts_that_share_an_id_are_told_apart(spark):
+    texts = [t for t in corpus(35) if t != "x " * 50_000]
+    passage = " ".join(f"w{i}" for i in range(50))
+    texts += ["copy " + passage, "copy " + passage, "copy " + passage, passage + " end", "only here " * 10 + passage, "short"]
+    for ids in ([None] * len(texts), [1] * len(texts), [(i * 7) % 5 or None for i in range(len(texts))]):
+        docs = spark.createDataFrame([(d, t, i) for i, (d, t) in enumerate(zip(ids, texts))], "doc_id long, text string, place long")
+        rows = {r.rest.place: r for r in remove_repeated_passages(docs).collect()}
+        assert len(rows) == len(texts)
+        for i, (n_gone, kept) in enumerate(kept_words(texts, 35)):
+            assert (rows[i].doc_id, rows[i].n_removed, rows[i].text.split()) == (ids[i], n_gone, kept), i
+        # The equal texts enter the graph once, beside the two others that hold the passage.
+        assert [p.occurrences for p in rows[len(texts) - 3].paths] == [3]

@@ -22,6 +22,12 @@ def words(text: Column | str) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, BLANK_RUN))
 
 
+def row_key(*columns: Column) -> list[Column]:
+    """(row, row_check): 96 bits that tell rows apart by what they hold, missing values included."""
+    values = [*columns, *[c.isNull() for c in columns]]
+    return [F.xxhash64(*values).alias("row"), F.hash(*reversed(values)).alias("row_check")]
+
+
 def uniform(*keys: Column) -> Column:
     """A repeatable draw in (0, 1) from the hash of the keys."""
     bits = F.shiftrightunsigned(F.xxhash64(*keys), 11).cast("double")

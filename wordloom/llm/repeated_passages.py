@@ -14,14 +14,15 @@ by their digest and enter the graph once.
 
 Missing texts have no words, repeated rows count as copies, an empty table gives
 an empty result, and columns besides the id and the text are ignored. Words are
-cut at ASCII blanks and compared unchanged. Rows are told apart by their id;
-rows that share one are copies of each other's windows as well.
+cut at ASCII blanks and compared unchanged. Rows are told apart by their id and
+text together, so ids may be missing or shared.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +30,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
-from wordloom.llm.columns import text_or_empty
+from wordloom.llm.columns import row_key, text_or_empty
 from wordloom.llm.word_hashes import window_hashes, word_hashes
+from wordloom.session import checkpoint_root
 
 # Words of the part that stands for a window; at most the window's width.
 PART = 12
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 ROWS_AT_ONCE = 200
+ROW = ["row", "row_check"]
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -61,14 +64,14 @@ def _chosen_parts(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _parts(texts: DataFrame, window: int) -> DataFrame:
-    """(part, id, n): the parts chosen in each document and in how many places."""
+    """(part, row, row_check, n): the parts chosen in each document and in how many places."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 rows = batch.slice(at, ROWS_AT_ONCE)
                 parts, counts, owners = [], [], []
-                for i, text in enumerate(rows.column(1).field("text").to_pylist()):
+                for i, text in enumerate(rows.column(2).field("text").to_pylist()):
                     words = text.split()
                     if len(words) >= window:
                         part, n = np.unique(_chosen_parts(word_hashes(words), window)[1], return_counts=True)
@@ -76,25 +79,28 @@ def _parts(texts: DataFrame, window: int) -> DataFrame:
                         counts.append(n)
                         owners.append(np.full(len(part), i))
                 if parts:
-                    ids = rows.column(0).take(pa.array(np.concatenate(owners)))
+                    owner = pa.array(np.concatenate(owners))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(parts)), ids, pa.array(np.concatenate(counts).astype(np.int64))],
-                        names=["part", "id", "n"],
+                        [
+                            pa.array(np.concatenate(parts)), rows.column(0).take(owner), rows.column(1).take(owner),
+                            pa.array(np.concatenate(counts).astype(np.int64)),
+                        ],
+                        names=["part", *ROW, "n"],
                     )
 
-    return texts.mapInArrow(run, f"part bigint, id {texts.schema['id'].dataType.simpleString()}, n bigint")
+    return texts.mapInArrow(run, "part bigint, row bigint, row_check int, n bigint")
 
 
 def _edges(texts: DataFrame, window: int) -> DataFrame:
-    """(edge, check, id, at) for the windows whose chosen part is among the row's ``parts``."""
+    """(edge, check, row, row_check, at) for the windows whose chosen part is among the row's ``parts``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 rows = batch.slice(at, ROWS_AT_ONCE)
                 edges, checks, places, owners = [], [], [], []
-                lists = rows.column(2)
-                for i, text in enumerate(rows.column(1).field("text").to_pylist()):
+                lists = rows.column(3)
+                for i, text in enumerate(rows.column(2).field("text").to_pylist()):
                     hashes = word_hashes(text.split())
                     repeated = lists[i].values.to_numpy(zero_copy_only=False).view(np.uint64)
                     place = np.nonzero(np.isin(_chosen_parts(hashes, window)[0], repeated))[0]
@@ -102,13 +108,16 @@ def _edges(texts: DataFrame, window: int) -> DataFrame:
                     checks.append((window_hashes(hashes, window, which=1)[place] >> np.uint64(32)).astype(np.uint32).view(np.int32))
                     places.append(place.astype(np.int32))
                     owners.append(np.full(len(place), i))
-                ids = rows.column(0).take(pa.array(np.concatenate(owners)))
+                owner = pa.array(np.concatenate(owners))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(edges)), pa.array(np.concatenate(checks)), ids, pa.array(np.concatenate(places))],
-                    names=["edge", "check", "id", "at"],
+                    [
+                        pa.array(np.concatenate(edges)), pa.array(np.concatenate(checks)),
+                        rows.column(0).take(owner), rows.column(1).take(owner), pa.array(np.concatenate(places)),
+                    ],
+                    names=["edge", "check", *ROW, "at"],
                 )
 
-    return texts.mapInArrow(run, f"edge bigint, check int, id {texts.schema['id'].dataType.simpleString()}, at int")
+    return texts.mapInArrow(run, "edge bigint, check int, row bigint, row_check int, at int")
 
 
 def _paths(at: np.ndarray, n: np.ndarray, window: int) -> list[dict[str, int]]:
@@ -139,32 +148,41 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "d
 
     ``paths`` are the repeated passages as word positions with their number of
     occurrences; ``text`` is what remains, with its layout; ``rest`` holds the
-    document's other columns. A document without an id has no place that
-    others could refer to: it is neither cut nor a reason to cut others.
+    document's other columns.
     """
+    checkpoint_root(docs.sparkSession)
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (id_col, text_col)]
-    everything = docs.select(
-        F.col(id_col).alias("id"),
+    key = row_key(F.col(id_col), text_or_empty(text_col))
+    # Every step that joins documents takes them whole, so that Spark moves
+    # them once and uses the exchange again.
+    texts = docs.select(
+        *key,
         F.struct(
+            F.col(id_col).alias("id"),
             text_or_empty(text_col).cast("binary").alias("text"),
             F.struct(*others or [F.lit(None).cast("int").alias("none")]).alias("rest"),
         ).alias("doc"),
     )
-    # Every step that joins documents on their id takes them whole and without
-    # missing ids, so that Spark moves them once and uses the exchange again.
-    texts = everything.where(F.col("id").isNotNull())
-    digests = docs.select(F.col(id_col).alias("id"), F.sha2(text_or_empty(text_col), 256).alias("digest"))
-    shared = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    copies = digests.join(shared, "digest").groupBy("id").agg(F.max("copies").alias("copies"), F.min(F.col("id") != F.col("first")).alias("later"))
-    distinct = texts.join(copies.where("later").select("id"), "id", "left_anti")
-
-    parts = _parts(distinct, window)
+    digests = docs.select(*key, F.sha2(text_or_empty(text_col), 256).alias("digest"))
+    shared = digests.groupBy("digest").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    copies = (
+        digests.join(shared, "digest")
+        .groupBy(*ROW)
+        .agg(F.max("copies").alias("copies"), F.min(F.col("row") != F.col("first")).alias("later"), F.count(F.lit(1)).alias("equal"))
+        .checkpoint()
+    )
+    distinct = [texts.join(copies.where("later or equal > 1").select(*ROW), ROW, "left_anti")]
+    equal = copies.where("not later and equal > 1").select(*ROW)
+    if not equal.isEmpty():
+        distinct.append(texts.join(equal, ROW, "left_semi").dropDuplicates(ROW))
+
+    parts = _parts(reduce(DataFrame.union, distinct), window)
     repeated = parts.groupBy("part").agg(F.sum("n").alias("n")).where("n > 1").select("part")
-    marked = parts.join(repeated, "part").groupBy("id").agg(F.collect_set("part").alias("parts"))
-    edges = _edges(distinct.join(marked, "id").select("id", "doc", "parts"), window)
+    marked = parts.join(repeated, "part").groupBy(*ROW).agg(F.collect_set("part").alias("parts"))
+    edges = _edges(reduce(DataFrame.union, [d.join(marked, ROW).select(*ROW, "doc", "parts") for d in distinct]), window)
     counts = edges.groupBy("edge", "check").agg(F.count(F.lit(1)).cast("int").alias("n")).where("n > 1")
     found = (
-        edges.join(counts, ["edge", "check"]).groupBy("id").agg(F.collect_list(F.struct("at", "n")).alias("found"))
+        edges.join(counts, ["edge", "check"]).groupBy(*ROW).agg(F.collect_list(F.struct("at", "n")).alias("found"))
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,8 +190,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "d
             for begin in range(0, batch.num_rows, ROWS_AT_ONCE):
                 rows = batch.slice(begin, ROWS_AT_ONCE)
                 columns: list[list] = [[], [], [], []]
-                found, copies = rows.column(2), rows.column(3).to_pylist()
-                for i, text in enumerate(rows.column(1).field("text").to_pylist()):
+                doc, found, copies = rows.column(0), rows.column(1), rows.column(2).to_pylist()
+                for i, text in enumerate(doc.field("text").to_pylist()):
                     n_words = len(text.split())
                     gone = np.zeros(n_words, bool)
                     paths: list[dict[str, int]] = []
@@ -188,21 +206,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "d
                     for column, value in zip(columns, (n_words, int(gone.sum()), paths, kept.decode("utf-8", "replace"))):
                         column.append(value)
                 arrays = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), path_type, pa.string()))]
-                yield pa.RecordBatch.from_arrays([rows.column(0), *arrays, rows.column(1).field("rest")], names=result.names)
+                yield pa.RecordBatch.from_arrays([doc.field("id"), *arrays, doc.field("rest")], names=result.names)
 
     path_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("occurrences", pa.int64())]))
-    joined = texts.join(found, "id", "left").join(copies.select("id", "copies"), "id", "left")
+    joined = texts.join(found, ROW, "left").join(copies.select(*ROW, "copies"), ROW, "left")
     spans = StructType().add("start", IntegerType()).add("end", IntegerType()).add("occurrences", LongType())
     result = (
-        StructType([texts.schema["id"]])
+        StructType([texts.schema["doc"].dataType["id"]])
         .add("n_words", LongType())
         .add("n_removed", LongType())
         .add("paths", ArrayType(spans))
         .add("text", StringType())
         .add("rest", texts.schema["doc"].dataType["rest"].dataType)
     )
-    joined = joined.select("id", "doc", "found", "copies")
-    unnamed = everything.where(F.col("id").isNull()).select(
-        "id", "doc", *[F.lit(None).cast(joined.schema[c].dataType).alias(c) for c in ("found", "copies")]
-    )
-    return joined.union(unnamed).mapInArrow(run, result).withColumnRenamed("id", id_col)
+    return joined.select("doc", "found", "copies").mapInArrow(run, result).withColumnRenamed("id", id_col)
