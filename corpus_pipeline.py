@@ -7,8 +7,9 @@ the last complete one and no stage depends on another's executors.
 The stages drop documents that don't resemble wanted ones, all but one of each
 group of near copies, and passages found in several places; they then mix the
 sources to target weights, repeating or leaving out documents, and encode what
-is in the mix. All but the last return the columns they were given. Documents
-without an id can't be singled out and pass the first two stages.
+is in the mix. All but the last return the columns they were given. Decisions go
+back to the rows they were made for by what those hold, so ids may be missing or
+shared.
 """
 
 from __future__ import annotations
@@ -17,22 +18,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.llm import importance, mixing, repeated_passages, simhash, trie_bpe
+from wordloom.llm.columns import row_key
 from wordloom.llm.queries import read_documents, vocabulary, wanted_labels
 from wordloom.session import work_path
 
 
+ROW = ["__row", "__row_check"]
+
+
+def _with_key(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents with a key of the given columns, the same in every run."""
+    return docs.select("*", *[k.alias(name) for k, name in zip(row_key(*[F.col(f"`{c}`") for c in columns]), ROW)])
+
+
+def _repeated(keyed: DataFrame, decided: DataFrame) -> DataFrame:
+    """Each row as often as ``copies`` says; rows equal in every column share out their sum."""
+    per_row = decided.groupBy(*ROW).agg(
+        F.sum("copies").cast("int").alias("__all"), F.min("copies").cast("int").alias("__least"), F.max("copies").cast("int").alias("__most")
+    )
+
+    def repeat(rows: DataFrame, times: str) -> DataFrame:
+        return rows.select(*keyed.columns, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*keyed.columns)
+
+    even = repeat(keyed.join(per_row.where("__most > 0 and __least = __most"), ROW), "__most")
+    uneven = per_row.where("__least < __most")
+    if uneven.isEmpty():
+        return even
+    return even.union(repeat(keyed.join(uneven, ROW).dropDuplicates(ROW), "__all"))
+
+
 def keep_wanted(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that importance resampling draws."""
-    drawn = importance.resample(docs, importance.fit(docs, wanted_labels(spark, root)))
-    return docs.join(drawn.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed = _with_key(docs, docs.columns)
+    drawn = importance.resample(keyed, importance.fit(docs, wanted_labels(spark, root)), carry=ROW)
+    return _repeated(keyed, drawn.withColumn("copies", F.col("kept").cast("int"))).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The document with the smallest id of each group of near copies; repeated rows once."""
-    found = simhash.near_copies(docs, shingle=3, max_distance=2)
-    others = found.where("doc_id <> component_id").select("doc_id")
-    first = docs.join(others, "doc_id", "left_anti")
-    return first.withColumn("__text", F.xxhash64("text")).dropDuplicates(["doc_id", "__text"]).select(docs.columns)
+    keyed = _with_key(docs, ["doc_id", "text"])
+    # In the order of ids, missing ones last; the key decides between texts that share an id.
+    place = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", *ROW)
+    found = simhash.near_copies(keyed.select(place.alias("place"), "text"), shingle=3, max_distance=2, id_col="place")
+    others = found.where("place <> component_id").select("place.*").select(*ROW)
+    return keyed.join(others, ROW, "left_anti").dropDuplicates(ROW).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -44,9 +73,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document as often as the mix of sources repeats it."""
-    copies = mixing.mix(docs).groupBy(F.col("doc_id").alias("__mixed")).agg(F.max("copies").cast("int").alias("__copies"))
-    taken = docs.join(copies.where("__copies > 0"), F.col("doc_id").eqNullSafe(F.col("__mixed")))
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(docs.columns)
+    keyed = _with_key(docs, docs.columns)
+    return _repeated(keyed, mixing.mix(keyed, carry=ROW)).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -141,15 +141,17 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     return Ratio(ratio.log_ratio, best_cost(scored["mean"].to_numpy(float), scored["wanted"].to_numpy(bool)))
 
 
-def resample(docs: DataFrame, ratio: Ratio, id_col: str = "doc_id", text_col: str = "text", seed: int = 0) -> DataFrame:
-    """(id, log_weight, n_ngrams, kept) for every document."""
-    scored = docs.select(F.col(id_col), log_weight(F.col(text_col).cast("binary"), ratio, docs).alias("w"))
+def resample(
+    docs: DataFrame, ratio: Ratio, id_col: str = "doc_id", text_col: str = "text", seed: int = 0, carry: Sequence[str] = ()
+) -> DataFrame:
+    """(id, log_weight, n_ngrams, kept) for every document, and its columns named in ``carry``."""
+    scored = docs.select(F.col(id_col), *carry, log_weight(F.col(text_col).cast("binary"), ratio, docs).alias("w"))
     gumbel = -F.log(-F.log(uniform(F.col(id_col), F.lit(seed))))
     ranked = number_rows(
-        scored.select(id_col, F.col("w.weight").alias("log_weight"), F.col("w.n").alias("n_ngrams"))
+        scored.select(id_col, *carry, F.col("w.weight").alias("log_weight"), F.col("w.n").alias("n_ngrams"))
         .withColumn("drawn", -(F.col("log_weight") + gumbel)),
         ["drawn", id_col, "n_ngrams"],
         name="place",
     )
     wanted = ranked.where("log_weight >= 0").count()
-    return ranked.select(id_col, "log_weight", "n_ngrams", (F.col("place") <= wanted).alias("kept"))
+    return ranked.select(id_col, "log_weight", "n_ngrams", (F.col("place") <= wanted).alias("kept"), *carry)

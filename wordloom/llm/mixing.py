@@ -79,8 +79,9 @@ def mix(
     share: float = 1.0,
     most_epochs: float = MOST_EPOCHS,
     seed: int = 0,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """(id, size, source_size, target, copies, taken) for every document.
+    """(id, size, source_size, target, copies, taken) for every document, and its columns named in ``carry``.
 
     ``copies`` says how often the mix repeats the document, ``taken`` how many
     words that is. Reruns with the same seed agree.
@@ -92,6 +93,7 @@ def mix(
         F.col(source_col).alias("source"),
         F.size(words(text_col)).cast("long").alias("size"),
         (draw / (weight if weight is not None else text_weight(text_col))).alias("key"),
+        *carry,
     ).checkpoint()
     targets = source_targets(sized, weights, share, most_epochs)
     ordered = number_rows(
@@ -113,6 +115,6 @@ def mix(
         .withColumn("copies", copies)
         .select(
             F.col("id").alias(id_col), "size", "source_size", "target", "copies",
-            (F.col("copies") * F.col("size")).alias("taken"),
+            (F.col("copies") * F.col("size")).alias("taken"), *carry,
         )
     )
