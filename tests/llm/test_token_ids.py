@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import os
 import random
+import sys
+import unicodedata
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -69,6 +71,17 @@ def test_stored_ids_equal_the_library(spark, scratch):
     assert id_store.read_documents_ids(id_store.write_ids(empty, path, scratch, end_id=2), empty).count() == 0
 
 
+def test_marks_after_letters_that_normalizing_takes_apart():
+    with open(vocabulary("word_bpe_49k.json"), encoding="utf-8") as file:
+        content = file.read()
+    letters = [chr(i) for i in range(sys.maxunicode + 1) if chr(i).isalpha() and unicodedata.normalize("NFC", chr(i)).lower() != chr(i)]
+    words = ["SİTESİ", "लड़", "ਸ਼", "שׁ", *letters]
+    texts = [f"{word}{mark}" for word in words for mark in id_store.MARKS]
+    found = id_store.WordCachingTokenizer(content).encode(texts)
+    expected = Tokenizer.from_str(content).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(code, "<u2").tolist() for code in found] == [e.ids for e in expected]
+
+
 def test_perfect_hash_numbers_keys_without_gaps_and_knows_strangers():
     keys = np.unique(np.random.default_rng(0).integers(-(2**62), 2**62, 50_000))
     assert sorted(id_store.PerfectHash.build(keys)(keys).tolist()) == list(range(len(keys)))

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import io
 import re
+import unicodedata
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -141,6 +142,14 @@ def _read(path: str) -> bytes:
         return file.read()
 
 
+def _ends_in_letter(word: str) -> bool:
+    """Whether a word of letters still ends in one once the tokenizer has normalized it.
+
+    Some letters become a letter and a combining sign, which joins the mark after it.
+    """
+    return word.isascii() or unicodedata.normalize("NFC", word).lower()[-1:].isalpha()
+
+
 class WordCachingTokenizer:
     """The tokenizers library for texts cut at spaces, each distinct piece encoded once.
 
@@ -164,7 +173,7 @@ class WordCachingTokenizer:
         known = self.known
         new = {piece for piece in set().union(*cut) if piece not in known}
         # A word and the mark after it are encoded apart, so words with and without marks share their ids.
-        marked = {piece for piece in new if piece[-1:] in MARKS and piece[:-1].isalpha()}
+        marked = {piece for piece in new if piece[-1:] in MARKS and piece[:-1].isalpha() and _ends_in_letter(piece[:-1])}
         self._learn([word for word in {*(new - marked), *(piece[:-1] for piece in marked), *MARKS} if word not in known])
         known.update((piece, known[piece[:-1]] + known[piece[-1]]) for piece in marked)
         codes = [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
