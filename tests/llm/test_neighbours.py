@@ -37,3 +37,10 @@ def test_tiny_sets_return_all_candidates(spark):
     rows = neighbours.nearest(frame, F.col("vec_id") == 0, k=5).orderBy("rank").collect()
     assert [(r["rank"], r.id) for r in rows] == [(1, 1), (2, 2)]
     assert neighbours.nearest(frame.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_equal_scores_go_to_the_smallest_ids(spark):
+    signs = [[1.0, *(1.0 if i >> bit & 1 else -1.0 for bit in range(7))] for i in range(100)]
+    rows = [(0, False, -1, [1.0] + [0.0] * 7)] + [(0, True, (i * 37) % 100, v) for i, v in enumerate(signs)]
+    found = neighbours._meet(spark.createDataFrame(rows, neighbours.KEYED), 5)
+    assert sorted(r.id for r in found.collect()) == [0, 1, 2, 3, 4]

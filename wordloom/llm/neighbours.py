@@ -144,11 +144,13 @@ def _meet(keyed: DataFrame, k: int) -> DataFrame:
                     units = block if units is None else np.concatenate([units, block])
                 elif len(queries):
                     scores = units @ np.stack(vectors[start:end]).T
-                    best = np.argpartition(-scores, k - 1, axis=1)[:, :k] if end - start > k else np.tile(np.arange(end - start), (len(queries), 1))
-                    found = np.empty(best.size, record)
-                    found["query"] = np.repeat(queries, best.shape[1])
-                    found["id"] = ids[start:end][best.ravel()]
-                    found["score"] = np.take_along_axis(scores, best, axis=1).ravel()
+                    # All that tie with the k-th best stay; which of them count is settled by id.
+                    least = np.partition(scores, -k, axis=1)[:, -k, None] if end - start > k else -np.inf
+                    query, near = np.nonzero(scores >= least)
+                    found = np.empty(len(query), record)
+                    found["query"] = queries[query]
+                    found["id"] = ids[start:end][near]
+                    found["score"] = scores[query, near]
                     gathered.append(found)
                     n += len(found)
                     if n > GATHERED:
