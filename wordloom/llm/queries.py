@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import hash_tree, id_store, importance, main_text, mixing, neighbours, quality_ledger, repeated_passages, simhash, trie_bpe
+from wordloom.llm import (
+    hash_tree, id_store, importance, log_bilinear, main_text, mixing, neighbours, quality_ledger, repeated_passages, simhash, trie_bpe,
+)
 from wordloom.llm.columns import words
 from wordloom.session import work_path
 
@@ -108,3 +110,13 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     pages = spark.read.parquet(f"{root.rstrip('/')}/pages.parquet")
     texts = main_text.extract_main_text(pages, main_text.train(spark))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each text is under a language model of the six sevenths of documents that it learns from."""
+    docs = read_documents(spark, root)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    model, counts = log_bilinear.fit(docs.where(~held_out))
+    return log_bilinear.score(docs, model, counts).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
