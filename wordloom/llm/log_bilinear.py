@@ -41,8 +41,8 @@ ALONE, SHARED = 192, 64
 CLASSES = ALONE + SHARED
 ENDING = 2
 WIDTH, CONTEXT = 16, 8
-# Words whose counts every task keeps in memory.
-KNOWN = 200_000
+# The most words whose counts every task keeps in memory.
+KNOWN = 100_000
 # Distinct words that a task counts before it hands them on.
 MOST_COUNTED = 500_000
 
@@ -208,6 +208,19 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _most_frequent(counts: DataFrame) -> pa.Table:
+    """At most KNOWN words, all of them more frequent than any other word, and the end token."""
+    level = F.floor(F.log("n") * 16)
+    left, least = KNOWN, None
+    # A few hundred levels, whatever the size of the corpus.
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        left -= row["count"]
+        if left < 0:
+            break
+        least = row["level"]
+    return counts.where((F.col("word") == F.lit(END)) | F.coalesce(level >= F.lit(least), F.lit(False))).toArrow()
+
+
 def _columns(**columns: tuple[list, pa.DataType]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in columns.values()], names=list(columns))
 
@@ -245,12 +258,10 @@ def fit(docs: DataFrame, text_col: str = "text", share: float = 0.125) -> tuple[
     count_words(texts).write.parquet(path)
     counts = spark.read.parquet(path)
 
-    # KNOWN words and SHARED classes at most come to the driver.
-    common = [(r.word, r.n) for r in counts.orderBy(F.desc("n"), "word").limit(KNOWN).collect()]
-    words = [END, *[bytes(word) for word, _ in common if word]]
-    numbers = dict((bytes(word), n) for word, n in common)
-    if END not in numbers:
-        numbers[END] = counts.where(F.col("word") == F.lit(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    common = _most_frequent(counts)
+    numbers = dict(zip(common["word"].to_pylist(), common["n"].to_pylist()))
+    numbers.setdefault(END, 0)
+    words = [END, *sorted(numbers.keys() - {END}, key=lambda word: (-numbers[word], word))]
     ending = F.crc32(F.substring("word", -ENDING, ENDING)) % SHARED
     totals = counts.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()
     class_tokens, class_words = np.zeros(CLASSES), np.zeros(CLASSES)
