@@ -30,10 +30,23 @@ def inverted_index(tf: DataFrame, doc: str = "doc", docs: str = "docs") -> DataF
     return grouped.withColumn(f"n_{docs}", F.size(docs).cast("bigint"))
 
 
-def frequency_index(tf: DataFrame) -> DataFrame:
-    """One row per word: postings, the (doc, tf) pairs sorted by doc."""
+def frequency_index(tf: DataFrame, *keep: str) -> DataFrame:
+    """One row per word: postings, the (doc, tf) pairs sorted by doc.
+
+    The ``keep`` columns come first; they must depend on the word alone.
+    """
     entry = F.struct(F.col("doc"), F.col("tf").cast("bigint").alias("tf"))
-    return tf.groupBy("word").agg(F.sort_array(F.collect_list(entry)).alias("postings"))
+    return tf.groupBy(*keep, "word").agg(F.sort_array(F.collect_list(entry)).alias("postings"))
+
+
+def number_postings(tf: DataFrame) -> DataFrame:
+    """The long form with the words numbered: term_id, word, doc, tf.
+
+    ``tf`` is read twice. This is the form to store: no row grows with the
+    number of documents, and a common word's postings can lie in many files.
+    """
+    ids = number_rows(tf.select("word").distinct(), ["word"], name="term_id")
+    return tf.join(ids, "word").select("term_id", "word", "doc", F.col("tf").cast("bigint").alias("tf"))
 
 
 def number_terms(index: DataFrame) -> DataFrame:

@@ -1,27 +1,34 @@
-"""Per-document and whole-corpus statistics."""
+"""Per-document and whole-corpus statistics, from one read of the lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import is_token, pieces
-from wordloom.operators.counts import word_counts
-from wordloom.operators.tokens import tokenize
 
-def piece_frequencies(corpus: DataFrame, doc: str = "doc", text: str = "line") -> DataFrame:
-    """Per (doc, word): occurrences of each token, with every non-token piece
-    counted under a null word. Columns: doc, word, n.
+# Stands for the line itself among its pieces, none of which holds a line break.
+LINE = "\n"
 
-    One split of each line gives both the piece counts and the token
-    counts; the (doc, word) key spreads a very large document over many
-    tasks.
+
+def _line_and_pieces(text: str, case_sensitive: bool = False) -> Column:
+    """The pieces of a line after a mark for the line; a null line is only the mark."""
+    return F.explode(F.concat(F.array(F.lit(LINE)), F.coalesce(pieces(text, case_sensitive), F.array().cast("array<string>"))))
+
+
+def piece_frequencies(corpus: DataFrame, doc: str = "doc", text: str = "line", case_sensitive: bool = False) -> DataFrame:
+    """Per (doc, word): occurrences of each token; one more row per document, with a
+    null word, counts its other pieces and its lines. Columns: doc, word, n, n_lines.
+
+    The (doc, word) key spreads a very large document over many tasks.
     """
-    exploded = corpus.select(F.col(doc).alias("doc"), F.explode(pieces(text)).alias("piece"))
-    keyed = exploded.where(F.col("piece") != "").select(
-        "doc", F.when(is_token("piece"), F.col("piece")).alias("word")
+    exploded = corpus.select(F.col(doc).alias("doc"), _line_and_pieces(text, case_sensitive).alias("piece"))
+    is_line = F.col("piece") == LINE
+    return (
+        exploded.where(F.col("piece") != "")
+        .groupBy("doc", F.when(is_token("piece"), F.col("piece")).alias("word"))
+        .agg(F.count_if(~is_line).alias("n"), F.count_if(is_line).alias("n_lines"))
     )
-    return keyed.groupBy("doc", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def document_stats(
@@ -33,43 +40,34 @@ def document_stats(
     lines has zeros. Stop words are not removed. ``frequencies`` may pass a
     ready ``piece_frequencies`` table of the same corpus.
     """
-    per_doc_lines = corpus.groupBy(F.col(doc).alias("doc")).agg(F.count(F.lit(1)).alias("n_lines"))
     pf = frequencies if frequencies is not None else piece_frequencies(corpus, doc, text)
-    per_doc_pieces = pf.groupBy("doc").agg(
+    return pf.groupBy("doc").agg(
+        F.sum("n_lines").alias("n_lines"),
         F.sum("n").alias("n_pieces"),
         F.sum(F.when(F.col("word").isNotNull(), F.col("n")).otherwise(0)).alias("n_words"),
         F.count("word").alias("n_distinct"),
     )
-    return per_doc_lines.join(per_doc_pieces, "doc", "left").select(
-        "doc",
-        F.col("n_lines").cast("bigint"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_pieces", "n_words", "n_distinct")],
-    )
 
 
 def corpus_summary(corpus: DataFrame, doc: str = "doc", text: str = "line") -> DataFrame:
     """One row: n_docs, n_lines, n_tokens and n_distinct (before stop-word removal).
 
-    Lines per document and counts per word are aggregated first; the final
-    single-row aggregate then reads one row per document plus one per word.
+    Lines are counted per document and tokens per word in one aggregation; the
+    final single-row aggregate then reads one row per document plus one per word.
     """
-    per_doc = corpus.groupBy(doc).agg(F.count(F.lit(1)).alias("lines"))
-    counts = word_counts(tokenize(corpus, text=text, keep=()))
-    tagged = per_doc.select(
-        F.lit(1).alias("is_doc"), F.col("lines"), F.lit(0).cast("bigint").alias("n"), F.lit(0).alias("is_word")
-    ).unionByName(
-        counts.select(
-            F.lit(0).alias("is_doc"), F.lit(0).cast("bigint").alias("lines"), F.col("n"), F.lit(1).alias("is_word")
-        )
+    exploded = corpus.select(F.col(doc).alias("doc"), _line_and_pieces(text).alias("piece"))
+    is_line = F.col("piece") == LINE
+    counts = (
+        exploded.where(is_line | is_token("piece"))
+        .groupBy(is_line.alias("is_line"), F.when(is_line, F.col("doc")).otherwise(F.col("piece")).alias("name"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    return tagged.agg(
-        F.sum("is_doc").cast("bigint").alias("n_docs"),
-        F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("n_lines"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_tokens"),
-        F.sum("is_word").cast("bigint").alias("n_distinct"),
-    ).select(
-        F.coalesce("n_docs", F.lit(0)).cast("bigint").alias("n_docs"),
-        "n_lines",
-        "n_tokens",
-        F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"),
+
+    def total(rows: Column, value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(rows, value)), F.lit(0)).cast("bigint")
+
+    lines, words, one = F.col("is_line"), ~F.col("is_line"), F.lit(1)
+    return counts.agg(
+        total(lines, one).alias("n_docs"), total(lines, F.col("n")).alias("n_lines"),
+        total(words, F.col("n")).alias("n_tokens"), total(words, one).alias("n_distinct"),
     )

@@ -12,6 +12,8 @@ returns its main result.
 * ``inverted_index_text_job``: the document-list index as text lines.
 * ``merged_index_job``: one stored index per collection, merged into one.
 * ``tfidf_index_job``: every posting with its TF-IDF weight.
+* ``phrase_lookup_job``: an index with word positions, and phrases found in it.
+* ``collocations_job``: word pairs that keep company.
 
 Every write is an action; a failing stage raises, so a run either finishes
 or reports the error.
@@ -21,8 +23,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.operators.counts import STOP_WORD_THRESHOLD, TOP_K, frequent, rank_words, word_counts
@@ -30,29 +31,34 @@ from wordloom.operators.index import (
     frequency_index,
     inverted_index,
     merge_postings,
+    number_postings,
     number_terms,
-    postings,
     render_documents,
     term_frequencies,
     tfidf,
 )
 from wordloom.operators.ordering import number_rows
+from wordloom.operators.phrases import collocations, neighbours, phrase_matches, place_lines, word_places
 from wordloom.operators.stats import document_stats, piece_frequencies
 from wordloom.operators.tokens import remove_words, tokenize
+from wordloom.session import checkpoint_root
 from wordloom.sinks.files import (
-    INDEX_SCHEMA,
+    POSTINGS_SCHEMA,
     publish_table,
     read_index_table,
     read_published,
     write_counts_text,
     write_index,
+    write_postings,
 )
 from wordloom.sources.listing import with_collection
 from wordloom.sources.word_lists import write_word_list
 
 log = logging.getLogger(__name__)
 
-INVERTED_SCHEMA = "term_id bigint, word string, docs array<string>"
+# The collection of files outside the corpus's folder; no folder can have this name.
+ELSEWHERE = "/"
+PLACES_SCHEMA = "word string, doc string, file_id bigint, place bigint"
 WEIGHTED_SCHEMA = "word string, doc string, tf bigint, df bigint, weight double"
 
 
@@ -85,59 +91,73 @@ def stop_words_job(
 
 
 def inverted_index_job(
-    corpus: DataFrame, stop: DataFrame, output: str, stats_output: str | None = None
+    corpus: DataFrame, stop: DataFrame, output: str, stats_output: str | None = None,
+    case_sensitive: bool = False, skip: DataFrame | None = None,
 ) -> DataFrame:
     """Build, number and write the document-list index; returns it as read back.
 
-    ``stop`` holds the stop words (an empty list removes nothing).
-    Per-document statistics go to ``stats_output`` when given. Outputs are
-    published as new versions under their paths; nothing is deleted.
+    ``stop`` and ``skip`` hold words to leave out where they are spelled exactly
+    as listed (an empty list removes nothing). Per-document statistics, which
+    count all words, go to ``stats_output`` when given. Outputs are published as
+    new versions under their paths; nothing is deleted.
+    """
+    # One split of every line serves both the index and the statistics.
+    pf = piece_frequencies(corpus, case_sensitive=case_sensitive).checkpoint(eager=True)
+    tf = pf.where(F.col("word").isNotNull() & (F.col("doc") != "")).select("word", "doc", F.col("n").alias("tf"))
+    write_postings(number_postings(_without(tf, stop, skip)), output)
+    if stats_output is not None:
+        publish_table(document_stats(corpus, frequencies=pf), stats_output)
+    stored = read_published(corpus.sparkSession, output, POSTINGS_SCHEMA)
+    return stored.groupBy("term_id", "word").agg(F.sort_array(F.collect_list("doc")).alias("docs"))
+
+
+def frequency_index_job(
+    corpus: DataFrame, stop: DataFrame, output: str, fmt: str = "parquet",
+    case_sensitive: bool = False, skip: DataFrame | None = None,
+) -> DataFrame:
+    """Build, number and write the frequency index; returns it as read back.
+
+    Lists are applied as in ``inverted_index_job``; ``fmt`` is that of ``write_index``.
     """
     spark = corpus.sparkSession
-    lines = corpus.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # One split of every line serves both the index and the statistics.
-        pf = piece_frequencies(lines).checkpoint(eager=True)
-        tf = remove_words(pf.where(F.col("word").isNotNull()).select("word", "doc", F.col("n").alias("tf")), stop)
-        index = inverted_index(tf)
-        numbered = number_terms(index.select("word", "docs")).select("term_id", "word", "docs")
-        publish_table(numbered, output)
-        if stats_output is not None:
-            publish_table(document_stats(lines, frequencies=pf), stats_output)
-    finally:
-        lines.unpersist()
-    return read_published(spark, output, INVERTED_SCHEMA)
-
-
-def frequency_index_job(corpus: DataFrame, stop: DataFrame, output: str, fmt: str = "parquet") -> DataFrame:
-    """Build, number and write the frequency index; returns it as read back."""
-    spark = corpus.sparkSession
-    tf = term_frequencies(remove_words(tokenize(corpus), stop)).checkpoint(eager=True)
-    numbered = number_terms(frequency_index(tf)).select("term_id", "word", "postings")
-    write_index(numbered, output, fmt)
-    if fmt == "parquet":
-        return read_index_table(spark, output)
-    return numbered
+    tf = term_frequencies(_without(tokenize(corpus, case_sensitive=case_sensitive), stop, skip)).checkpoint(eager=True)
+    return _write_numbered(spark, tf, output, fmt)
 
 
 def index_corpus_job(
-    corpus: DataFrame, output: str, stop_list: str, threshold: int = STOP_WORD_THRESHOLD
+    corpus: DataFrame, output: str, stop_list: str, threshold: int = STOP_WORD_THRESHOLD,
+    case_sensitive: bool = False, skip: DataFrame | None = None,
 ) -> DataFrame:
     """Derive the stop list from the corpus and index the rest.
 
     The long-form term-frequency table is computed once and checkpointed;
-    word totals (for the stop list) and the index both read it. Writes the
-    stop list (most frequent first) and the numbered frequency index.
+    word totals (for the stop list) and the index both read it. Words on the
+    ``skip`` list count nowhere. Writes the stop list (most frequent first) and
+    the numbered frequency index.
     """
-    spark = corpus.sparkSession
-    tf = term_frequencies(tokenize(corpus)).checkpoint(eager=True)
+    tf = term_frequencies(_without(tokenize(corpus, case_sensitive=case_sensitive), skip)).checkpoint(eager=True)
     totals = tf.groupBy("word").agg(F.sum("tf").alias("n"))
     stop = frequent(totals, threshold)
     write_word_list(rank_words(stop), stop_list, order=["rank"])
-    kept = tf.join(stop.select("word"), "word", "left_anti")
-    numbered = number_terms(frequency_index(kept)).select("term_id", "word", "postings")
-    write_index(numbered, output)
-    return read_index_table(spark, output)
+    return _write_numbered(corpus.sparkSession, tf.join(stop.select("word"), "word", "left_anti"), output)
+
+
+def _without(tokens: DataFrame, *lists: DataFrame | None) -> DataFrame:
+    """The rows whose word is on none of the given lists."""
+    for words in lists:
+        tokens = tokens if words is None else remove_words(tokens, words)
+    return tokens
+
+
+def _write_numbered(spark: SparkSession, tf: DataFrame, output: str, fmt: str = "parquet") -> DataFrame:
+    """Number and write an index in word order; returns (term_id, word, postings)."""
+    numbered = number_postings(tf)
+    if fmt == "parquet":
+        write_postings(numbered, output)
+        return read_index_table(spark, output)
+    index = frequency_index(numbered, "term_id")
+    write_index(index, output, fmt)
+    return index
 
 
 def inverted_index_text_job(
@@ -164,20 +184,19 @@ def merged_index_job(corpus: DataFrame, stop: DataFrame, parts: str, output: str
     alone and tells in how many of them a word is (``n_indexes``).
     """
     spark = corpus.sparkSession
-    tokens = remove_words(tokenize(with_collection(corpus), keep=("collection", "doc")), stop)
+    named = with_collection(corpus).fillna(ELSEWHERE, "collection")
+    tokens = remove_words(tokenize(named, keep=("collection", "doc")), stop)
     tf = tokens.groupBy("collection", "word", "doc").agg(F.count(F.lit(1)).alias("tf")).checkpoint()
-    entry = F.struct("doc", "tf")
-    indexes = tf.groupBy("collection", "word").agg(F.sort_array(F.collect_list(entry)).alias("postings"))
     places = number_rows(tf.select("collection", "word").distinct(), ["collection", "word"], name="place")
     first = places.groupBy("collection").agg(F.min("place").alias("first"))
     ids = places.join(first, "collection").select("collection", "word", (F.col("place") - F.col("first") + 1).alias("term_id"))
-    publish_table(indexes.join(ids, ["collection", "word"]), parts, partition_by=["collection"])
+    write_postings(tf.join(ids, ["collection", "word"]).select("term_id", "word", "doc", "tf", "collection"), parts, ["collection"])
 
-    stored = read_published(spark, parts, f"{INDEX_SCHEMA}, collection string")
-    found_in = stored.groupBy("word").agg(F.count(F.lit(1)).alias("n_indexes"))
-    merged = number_terms(frequency_index(merge_postings(postings(stored), fold_case=False)))
-    publish_table(merged.join(found_in, "word").select("term_id", "word", "postings", "n_indexes"), output)
-    return read_published(spark, output, f"{INDEX_SCHEMA}, n_indexes bigint")
+    stored = read_published(spark, parts, f"{POSTINGS_SCHEMA}, collection string")
+    found_in = stored.groupBy("word").agg(F.count_distinct("collection").alias("n_indexes"))
+    write_postings(number_postings(merge_postings(stored, fold_case=False)).join(found_in, "word"), output)
+    merged = read_published(spark, output, f"{POSTINGS_SCHEMA}, n_indexes bigint")
+    return frequency_index(merged, "term_id", "n_indexes").select("term_id", "word", "postings", "n_indexes")
 
 
 def tfidf_index_job(corpus: DataFrame, stop: DataFrame, output: str) -> DataFrame:
@@ -187,8 +206,22 @@ def tfidf_index_job(corpus: DataFrame, stop: DataFrame, output: str) -> DataFram
     return read_published(corpus.sparkSession, output, WEIGHTED_SCHEMA)
 
 
+def phrase_lookup_job(corpus: DataFrame, lookups: DataFrame, output: str) -> DataFrame:
+    """Store the index with word positions and answer every lookup as a phrase from it."""
+    order = ["word", "place"]
+    places = word_places(corpus)
+    publish_table(places.repartitionByRange(*order).sortWithinPartitions(*order), output)
+    return phrase_matches(lookups, read_published(corpus.sparkSession, output, PLACES_SCHEMA))
+
+
+def collocations_job(corpus: DataFrame) -> DataFrame:
+    """Word pairs that stand side by side more often than chance explains."""
+    checkpoint_root(corpus.sparkSession)
+    return collocations(neighbours(place_lines(corpus)).checkpoint())
+
+
 def run_stop_words(
-    spark,
+    spark: SparkSession,
     inputs: list[str],
     output: str,
     stop_list: str,
@@ -210,18 +243,32 @@ def run_stop_words(
 
 
 def run_index(
-    spark, inputs: list[str], output: str, stop_list: str | None = None, frequencies: bool = True,
-    stats_output: str | None = None,
+    spark: SparkSession, inputs: list[str], output: str, stop_list: str | None = None, frequencies: bool = True,
+    stats_output: str | None = None, case_sensitive: bool = False, skip_list: str | None = None,
 ) -> DataFrame:
-    """The index programs over text files; a missing stop list removes nothing."""
+    """The index programs over text files; a missing stop list removes nothing, a missing skip list is an error."""
     from wordloom.sources.text_files import read_text_corpus
     from wordloom.sources.word_lists import read_word_list
 
     corpus = read_text_corpus(spark, inputs)
+    skip = read_word_list(spark, skip_list).select("word") if skip_list else None
     if stop_list:
         stop = read_word_list(spark, stop_list, missing_ok=True).select("word")
     else:
         stop = spark.createDataFrame([], "word string")
+    options = {"case_sensitive": case_sensitive, "skip": skip}
     if frequencies:
-        return frequency_index_job(corpus, stop, output)
-    return inverted_index_job(corpus, stop, output, stats_output)
+        return frequency_index_job(corpus, stop, output, **options)
+    return inverted_index_job(corpus, stop, output, stats_output, **options)
+
+
+def run_index_corpus(
+    spark: SparkSession, inputs: list[str], output: str, stop_list: str, case_sensitive: bool = False,
+    skip_list: str | None = None, threshold: int = STOP_WORD_THRESHOLD,
+) -> DataFrame:
+    """The chained program over text files: write their stop list and their index without it."""
+    from wordloom.sources.text_files import read_text_corpus
+    from wordloom.sources.word_lists import read_word_list
+
+    skip = read_word_list(spark, skip_list).select("word") if skip_list else None
+    return index_corpus_job(read_text_corpus(spark, inputs), output, stop_list, threshold, case_sensitive, skip)

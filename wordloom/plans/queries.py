@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from wordloom.operators import analysis, cooccurrence, counts, index, lookups, sketches, stats, tokens
 from wordloom.plans import incremental, jobs
 from wordloom.session import work_path
-from wordloom.sinks import files
-from wordloom.sources import count_files, index_shards, listing, word_lists
+from wordloom.sinks import files, text_corpus
+from wordloom.sources import count_files, index_shards, listing, text_files, word_lists
 from wordloom.sources.tables import read_table, table_path
 from wordloom.streaming import jobs as streams
 
@@ -442,6 +442,24 @@ def inverted_index_text_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.inverted_index_text_job(_corpus(spark, root), _stop(spark, root), out, case_sensitive=True, skip=skip)
 
 
+def index_text_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """The chained program over the corpus as text files, with case kept and the editorial skip list."""
+    skip = word_lists.read_skip_list(read_table(spark, root, "word_lists"))
+    out = work_path(spark, "index_text_files_job")
+    lines = text_files.read_text_corpus(spark, text_corpus.write_text_corpus(_corpus(spark, root), f"{out}/files"))
+    return jobs.index_corpus_job(lines, f"{out}/index", f"{out}/stop_list", case_sensitive=True, skip=skip)
+
+
+def phrase_lookup_job(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a lookup's words side by side, from a stored index with positions."""
+    return jobs.phrase_lookup_job(_corpus(spark, root), read_table(spark, root, "lookups"), work_path(spark, "phrase_lookup_job"))
+
+
+def collocations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Neighbouring words that chance doesn't explain."""
+    return jobs.collocations_job(_corpus(spark, root))
+
+
 def merge_stored_indexes_job(spark: SparkSession, root: str) -> DataFrame:
     """Index each collection on its own and merge the stored indexes."""
     out = work_path(spark, "merge_stored_indexes_job")

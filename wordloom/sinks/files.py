@@ -26,6 +26,7 @@ from wordloom.session import list_dir, path_exists
 
 COUNTS_SCHEMA = "word string, n bigint"
 INDEX_SCHEMA = "term_id bigint, word string, postings array<struct<doc:string,tf:bigint>>"
+POSTINGS_SCHEMA = "term_id bigint, word string, doc string, tf bigint"
 
 
 def write_counts_text(counts: DataFrame, path: str) -> None:
@@ -47,26 +48,39 @@ def read_counts_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def write_postings(postings: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Write numbered postings (term_id, word, doc, tf) in word order as a new version.
+
+    Part files follow each other in the order of words, and a word's documents
+    in theirs, so that readers of a few words can skip most of them.
+    """
+    order = [*partition_by, "term_id", "doc"]
+    return publish_table(postings.repartitionByRange(*order).sortWithinPartitions(*order), path, partition_by=partition_by)
+
+
 def write_index(index: DataFrame, path: str, fmt: str = "parquet") -> str:
     """Write a numbered frequency index as a new version under ``path``.
 
-    ``fmt='parquet'`` keeps the typed rows; ``fmt='text'`` writes rendered
-    lines (``render_index``) in term order. Earlier versions are left in
-    place; readers take the newest complete one. Returns the version folder.
+    ``fmt='parquet'`` keeps the typed postings, one a row; ``fmt='text'`` writes
+    rendered lines (``render_index``), one a word. Both are in word order.
+    Earlier versions are left in place; readers take the newest complete one.
+    Returns the version folder.
     """
+    from wordloom.operators.index import postings, render_index
+
     if fmt == "parquet":
-        return publish_table(index, path)
+        return write_postings(postings(index, "term_id"), path)
     if fmt == "text":
-        from wordloom.operators.index import render_index
-
         lines = render_index(index).orderBy("term_id").select(F.col("text").alias("value"))
         return publish_table(lines, path, fmt="text")
     raise ValueError(f"unknown index format {fmt!r}")
 
 
-def read_index_table(spark: SparkSession, path: str, schema: str = INDEX_SCHEMA) -> DataFrame:
-    """Read the newest complete Parquet index under ``path`` with its schema."""
-    return read_published(spark, path, schema)
+def read_index_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete index under ``path``: term_id, word, postings."""
+    from wordloom.operators.index import frequency_index
+
+    return frequency_index(read_published(spark, path, POSTINGS_SCHEMA), "term_id")
 
 
 def _version_name() -> str:

@@ -32,6 +32,8 @@ def read_text_corpus(spark: SparkSession, paths: str | Sequence[str], doc: str =
     if doc not in ("name", "path"):
         raise ValueError("doc must be 'name' or 'path'")
     paths = [paths] if isinstance(paths, str) else list(paths)
+    if not paths:
+        return spark.createDataFrame([], "doc string, path string, line string")
     lines = spark.read.option("recursiveFileLookup", "true").text(paths)
     path = _decoded(F.col("_metadata.file_path"))
     name = _decoded(F.col("_metadata.file_name"))
