@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 import random
 import sys
+import tracemalloc
 import unicodedata
 
 import numpy as np
@@ -41,6 +42,22 @@ def test_trie_encoding_equals_the_library_and_decodes_back(spark):
     assert trie_bpe.encode(docs.limit(0), path).count() == 0
 
 
+def test_very_long_words_need_memory_in_proportion():
+    rng = random.Random(3)
+    # Made-up words of random letters, as encoded files and gene sequences have them.
+    short, long = ("".join(rng.choices("acgtACGT", k=n)) for n in (5_000, 1_000_000))
+    path = vocabulary("byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = trie_bpe.TrieEncoder(file.read())
+    expected = Tokenizer.from_file(path).encode(short, add_special_tokens=False).ids
+    assert np.frombuffer(encoder.encode([short])[0], "<u4").tolist() == expected
+    tracemalloc.start()
+    ids = encoder.encode([long, long[:-1] + "x"])[0]
+    assert tracemalloc.get_traced_memory()[1] < 300 * len(long)
+    tracemalloc.stop()
+    assert trie_bpe.decode_ids(ids, encoder.spelled) == long
+
+
 def test_small_cache_changes_nothing(monkeypatch):
     monkeypatch.setattr(trie_bpe, "KNOWN_WORDS", 10)
     with open(vocabulary("byte_bpe_50k.json"), encoding="utf-8") as file:

@@ -60,6 +60,18 @@ def decode_ids(ids: bytes, spelled: list[bytes]) -> str:
     return b"".join(map(spelled.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
+def _shared_prefix(a: bytes, b: bytes) -> int:
+    """How many bytes two words begin with in common, by halving."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
 class TrieEncoder:
     """Encodes texts as the vocabulary file of a byte-level tokenizer says."""
 
@@ -97,15 +109,18 @@ class TrieEncoder:
         return edge
 
     def encode_words(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
-        """The ids of each word as little-endian 32-bit numbers, by one walk over their trie."""
+        """The ids of each word as little-endian 32-bit numbers, by one walk over their trie.
+
+        A prefix keeps its last token only; a whole word's tokens are read back
+        from its end, so memory grows with the longest word, not its square.
+        """
         found: dict[bytes, bytes] = {}
         token_of, beside, longest = self.ids.get, self.beside, self.longest
-        path, last, codes = b"", [-1], [b""]
+        spelled, code_of = self.spelled, self.codes
+        path, last = b"", [-1]
         for word in sorted(words):
-            while not word.startswith(path):
-                path = path[:-1]
-            shared = len(path)
-            del last[shared + 1 :], codes[shared + 1 :]
+            shared = len(path) if word.startswith(path) else _shared_prefix(path, word)
+            del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 for start in range(end - 1, max(-1, end - 1 - longest), -1):
                     token = token_of(word[start:end])
@@ -118,9 +133,14 @@ class TrieEncoder:
                     if apart or apart is None and self.stay_apart(before, token):
                         break
                 last.append(token)
-                codes.append(codes[start] + self.codes[token])
             path = word
-            found[word] = codes[-1]
+            codes, end = [], len(word)
+            while end:
+                token = last[end]
+                codes.append(code_of[token])
+                end -= len(spelled[token])
+            codes.reverse()
+            found[word] = b"".join(codes)
         return found
 
     def _joins(self, a: int, b: int, into: float) -> bool:
