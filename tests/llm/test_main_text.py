@@ -1,5 +1,9 @@
 from __future__ import annotations
 
+import itertools
+
+import numpy as np
+
 from wordloom.llm import main_text, page_tree
 from wordloom.llm.training_pages import training_page
 
@@ -38,6 +42,63 @@ def test_extracts_unseen_layouts(spark):
     assert main_text.extract_main_text(frame.limit(0), forest).count() == 0
 
 
+def _words(n: int) -> str:
+    return " ".join(["meadow", "river", "of", "stones"][i % 4] for i in range(n)).capitalize() + "."
+
+
+def test_articles_on_plain_pages_are_whole(spark):
+    # Made-up pages that have little or nothing around their article.
+    forest = main_text.train(spark)
+    article = ["A heading of some words", *(_words(n) for n in (40, 60, 25, 80, 33, 50))]
+    html = f"<h1>{article[0]}</h1>" + "".join(f"<p>{p}</p>" for p in article[1:])
+    links = "".join(f'<li><a href="/{i}">Source number {i}</a></li>' for i in range(5))
+    advert = html.replace("river of stones meadow", 'river <span class="ad">Buy <span>now</span></span> of <button>Share</button> stones meadow', 1)
+    pages = [
+        f"<html><body>{html}</body></html>",
+        f"<html><body><article>{html}</article></body></html>",
+        f'<html><body><nav><a href="/">Home</a></nav><article>{html[: html.index("<p>", 200)]}</article></body></html>',
+        f'<html><body><nav><ul><li><a href="/a">One</a><li><a href="/b">Two</a></ul></nav><article>{html}<ul>{links}</ul></article><footer>Imprint</footer></body></html>',
+        f"<html><body><article>{advert}</article></body></html>",
+    ]
+    whole = "\n\n".join(article)
+    found = main_text.extract(pages, forest)
+    assert found[:2] == [whole, whole]
+    assert found[2] == "\n\n".join(article[:2])
+    assert found[3] == "\n\n".join([whole, *(f"Source number {i}" for i in range(5))])
+    assert found[4] == whole
+
+
+def test_choice_equals_trying_all_consistent_ones():
+    rng = np.random.default_rng(5)
+    for _ in range(60):
+        html = "".join(rng.choice(["<div>", "</div>", "text ", "<p>", "</p>"], size=9))
+        page = page_tree.parse(html)
+        chance = rng.uniform(0.02, 0.98, len(page.nodes))
+        children = [[j for j, n in enumerate(page.nodes) if n.parent == i] for i in range(len(page.nodes))]
+
+        def every(i):
+            """(log likelihood, nodes that are in) of all choices for a subtree."""
+            below = [i]
+            for j in below:
+                below += children[j]
+            yield sum(np.log(chance[j]) for j in below), frozenset(below)
+            yield sum(np.log(1 - chance[j]) for j in below), frozenset()
+            own = page.nodes[i].blocks > 0
+            alone = max(np.log(chance[i]), np.log(1 - chance[i])) * own - page_tree.MIXED * (i > 0)
+            for parts in itertools.product(*(list(every(j)) for j in children[i])):
+                mine = {i} if own and chance[i] > 0.5 else set()
+                yield alone + sum(p[0] for p in parts), frozenset(mine.union(*(p[1] for p in parts)))
+
+        best = max(every(0), key=lambda choice: choice[0])[1]
+        assert page_tree.choose(page, chance) == [text for i, text in page.blocks if i in best]
+
+
+def test_broken_and_deep_pages_are_read_once():
+    assert page_tree.parse("<p" * 500_000).blocks == []
+    deep = page_tree.parse("<div>" * 50_000 + "in" + "</div>" * 50_000 + "<p>out</p>")
+    assert [page_tree.parse("<p>1 > 0").blocks[0][1], deep.nodes[deep.blocks[1][0]].depth] == ["1 > 0", 1]
+
+
 def test_text_after_elements_that_only_look_skipped_is_kept():
     # A made-up page of custom elements and drawings around its text.
     html = (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -23,14 +24,16 @@ MARK = re.compile(r"data-main=\"([01])\"")
 # Elements that start a block of their own; all others are part of the text around them.
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form"
-    " h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul head".split()
+    " h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul head button".split()
 )
-# How much likelier leaving a node to its children must be than one choice for all.
-MIXED = 2.0
+# How much likelier leaving a node to its children must be than one choice for all;
+# what only holds the body is always left to it.
+MIXED = 1.0
+AROUND_BODY = ("", "html")
 EMPTY = frozenset(("hr",))
 KINDS = (
     ("article", "main"), ("p", "blockquote", "pre"), ("h1", "h2", "h3", "h4", "h5", "h6"), ("div", "section"),
-    ("nav", "menu"), ("header",), ("footer",), ("aside",), ("form", "fieldset", "dialog"), ("ul", "ol", "dl"), ("li", "dt", "dd"),
+    ("nav", "menu"), ("header",), ("footer",), ("aside",), ("form", "fieldset", "dialog", "button"), ("ul", "ol", "dl"), ("li", "dt", "dd"),
     ("table", "tbody", "tr", "td", "th"),
 )
 # Beginnings of words in class, id and role that tell what a block is for.
@@ -41,6 +44,7 @@ TOKENS = (
     ("cookie", "notice", "alert", "consent", "popup", "modal"), ("comment", "reply", "discussion", "disqus", "respond"),
     ("form", "login", "search", "subscribe", "newsletter", "share", "social"),
 )
+ADVERT = 5
 WORD = re.compile(r"[a-z]+")
 WHOLE_WORDS = frozenset(("ad", "top", "body", "more", "text", "main"))
 
@@ -59,18 +63,30 @@ class Node:
 
 @dataclass
 class Page:
-    """Blocks of text in order, each with the node that holds it."""
+    """Blocks of text in order, each with the node that holds it.
+
+    ``continued`` are the blocks that only an inline advert or button parts from
+    the block of the same node before them.
+    """
 
     nodes: list[Node] = field(default_factory=lambda: [Node("", "", -1, 0)])
     blocks: list[tuple[int, str]] = field(default_factory=list)
+    continued: set[int] = field(default_factory=set)
 
 
 def parse(html: str) -> Page:
-    """The tree of a page; unclosed, stray and cut-off tags are tolerated."""
+    """The tree of a page; unclosed, stray and cut-off tags are tolerated.
+
+    Inline elements are part of the text around them, except for those that
+    their attributes call an advert.
+    """
     page, open_, pieces, at, in_link, linked = Page(), [0], [], 0, False, 0
+    n_open: Counter[str] = Counter()
+    # The node whose text an inline block has just interrupted, if any.
+    interrupted = -1
 
     def end_block() -> None:
-        nonlocal linked
+        nonlocal linked, interrupted
         text = " ".join(unescape("".join(pieces)).split())
         pieces.clear()
         if text:
@@ -78,37 +94,51 @@ def parse(html: str) -> Page:
             node.text += len(text)
             node.links += min(linked, len(text))
             node.blocks += 1
+            if interrupted == open_[-1]:
+                page.continued.add(len(page.blocks))
+            interrupted = -1
             page.blocks.append((open_[-1], text))
         linked = 0
 
-    for token in TOKEN.finditer(html):
+    # A last bracket closes a tag that the page breaks off, so that each is read once.
+    closed = html + ">"
+    for token in TOKEN.finditer(closed):
         if token.start() > at:
-            pieces.append(html[at : token.start()])
+            pieces.append(closed[at : token.start()])
             linked += (token.start() - at) if in_link else 0
         at = token.end()
         tag = (token["tag"] or "").lower()
-        if tag in BLOCKS:
+        inline = tag not in BLOCKS
+        if tag and (not inline or n_open[tag] or not token["close"] and _is_advert(token["attrs"])):
+            around = open_[-1]
             end_block()
-            names = [page.nodes[i].tag for i in open_]
             if token["close"]:
-                if tag in names:
-                    del open_[len(names) - 1 - names[::-1].index(tag) :]
+                if n_open[tag]:
+                    while (name := page.nodes[open_.pop()].tag) != tag:
+                        n_open[name] -= 1
+                    n_open[tag] -= 1
+                interrupted = open_[-1] if inline or tag == "button" else -1
                 continue
-            if names[-1] == "p" or names[-1] == tag == "li":
-                open_.pop()
+            if not inline and tag != "button" and (page.nodes[around].tag == "p" or page.nodes[around].tag == tag == "li"):
+                n_open[page.nodes[open_.pop()].tag] -= 1
             mark = MARK.search(token["attrs"])
             page.nodes.append(Node(tag, token["attrs"], open_[-1], len(open_), mark=mark[1] if mark else ""))
-            if tag not in EMPTY and len(open_) < 500:
+            if tag not in EMPTY:
                 open_.append(len(page.nodes) - 1)
+                n_open[tag] += 1
         elif tag == "a":
             in_link = not token["close"]
         elif tag == "br":
             pieces.append(" ")
-    pieces.append(html[at:])
+    pieces.append(closed[at:-1])
     end_block()
     return page
 
 
+def _is_advert(attrs: str) -> bool:
+    return "=" in attrs and _purposes(attrs)[ADVERT] > 0
+
+
 def _purposes(attrs: str) -> list[float]:
     words = {w for found in ATTRIBUTE.findall(attrs) for w in WORD.findall("".join(found).lower())} if "=" in attrs else set()
     return [float(any(w == t or t not in WHOLE_WORDS and len(t) > 3 and w.startswith(t) for w in words for t in group)) for group in TOKENS]
@@ -132,13 +162,13 @@ def features(page: Page) -> np.ndarray:
     before = 0
     for i, node in enumerate(nodes):
         kind = [float(node.tag in kinds) for kinds in KINDS]
-        own = kind[4:9] + _purposes(node.attrs)
+        own = kind[:1] + kind[4:9] + _purposes(node.attrs)
         above = inherited[node.parent] if i else [0.0] * len(own)
         inherited.append([max(a, b) for a, b in zip(own, above)])
         parent = max(node.parent, 0)
         rows.append(
             [
-                *kind, *own[5:], *above, node.depth, size[i], np.log1p(text[i]), text[i] / size[i], links[i] / max(1, text[i]),
+                *kind, *own[6:], *above, node.depth, size[i], np.log1p(text[i]), text[i] / size[i], links[i] / max(1, text[i]),
                 text[i] / max(1, blocks[i]), text[i] / total, before / total, children[parent],
                 text[i] / max(1, text[parent]), text[parent] / max(1, children[parent]),
             ]
@@ -158,7 +188,7 @@ def choose(page: Page, chance: np.ndarray) -> list[str]:
     chance = np.clip(chance, 1e-4, 1 - 1e-4)
     all_in, all_out = np.log(chance), np.log1p(-chance)
     own = np.maximum(all_in, all_out) * np.array([n.blocks > 0 for n in nodes])
-    mixed = own - MIXED
+    mixed = own - MIXED * np.array([n.tag not in AROUND_BODY for n in nodes])
     for i in range(len(nodes) - 1, 0, -1):
         parent = nodes[i].parent
         mixed[parent] += max(all_in[i], all_out[i], mixed[i])
@@ -170,4 +200,13 @@ def choose(page: Page, chance: np.ndarray) -> list[str]:
         if above is None and mixed[i] <= max(all_in[i], all_out[i]):
             above = bool(all_in[i] > all_out[i])
         chosen.append(above)
-    return [t for i, t in page.blocks if (chosen[i] if chosen[i] is not None else chance[i] > 0.5)]
+    texts: list[str] = []
+    last = -1
+    for at, (i, text) in enumerate(page.blocks):
+        if chosen[i] if chosen[i] is not None else chance[i] > 0.5:
+            if at in page.continued and last == i:
+                texts[-1] += " " + text
+            else:
+                texts.append(text)
+            last = i
+    return texts

@@ -15,6 +15,7 @@ SIDES = ("aside", 'div class="sidebar"', 'div class="related-posts"', 'section c
 ADVERTS = ('div class="ad"', 'div class="advert-box"', 'div class="sponsored"', 'aside class="promo"', 'div id="banner"')
 NOTICES = ('div class="cookie-notice"', 'div id="consent"', 'div class="alert"', 'div role="alert"', 'dialog class="popup"')
 FORMS = ("form", 'form class="newsletter"', 'div class="subscribe"', 'div class="share-buttons"', 'form id="search"')
+INLINE = ("button", 'span class="ad"', 'a class="promo"')
 COMMENTS = ('section id="comments"', 'div class="comments"', 'div class="comment-list"', 'ol class="discussion"')
 ARTICLES = ("article", "main", 'div class="content"', 'div id="main-content"', 'div class="post-body"', 'div class="entry"', 'section class="story"', "div", "td")
 
@@ -46,14 +47,23 @@ def _paragraphs(rng: random.Random) -> str:
     for _ in range(rng.choice((1, 2, 3, 5, 8, 14))):
         kind = rng.random()
         long = _words(rng, 1, 6) if rng.random() < 0.3 else _words(rng, 8, 130)
-        if kind < 0.8:
+        if kind < 0.06:
+            parts.append(_block("p", f"{long} {_block(rng.choice(INLINE), _words(rng, 1, 8), 0)} {_words(rng, 1, 40)}", 1))
+        elif kind < 0.8:
             parts.append(_block("p", long, 1))
         elif kind < 0.87:
             parts.append(_block("h2", _words(rng, 1, 8), 1))
-        elif kind < 0.94:
+        elif kind < 0.92:
             parts.append(_block("ul", "".join(_block("li", _words(rng, 2, 25), 1) for _ in range(rng.randrange(2, 6))), 1))
+        elif kind < 0.95:
+            rows = ["".join(_block("td", _words(rng, 1, 6), 1) for _ in range(3)) for _ in range(rng.randrange(2, 6))]
+            parts.append(_block("table", "".join(_block("tr", row, 1) for row in rows), 1))
         else:
             parts.append(_block("blockquote", _words(rng, 5, 50), 1))
+    if rng.random() < 0.2:
+        # Sources and further reading, which belong to the article.
+        items = "".join(_block("li", f'<a href="/x">{_words(rng, 2, 9)}</a>', 1) for _ in range(rng.randrange(2, 8)))
+        parts.append(_block(rng.choice(("ul", "ol")), items, 1))
     return "".join(parts)
 
 
@@ -64,7 +74,10 @@ def training_page(seed: int) -> str:
     maybe = lambda chance, part: part if rng.random() < chance else ""
     inside = maybe(0.15, other(ADVERTS, _short(rng))) + maybe(0.1, other(FORMS, _short(rng)))
     article = _block(rng.choice(ARTICLES), _paragraphs(rng), 1)
-    if inside:
+    if rng.random() < 0.15:
+        # The article's parts stand in the page itself.
+        article = _paragraphs(rng) + inside
+    elif inside:
         # The article then holds something else, so it is neither wholly in nor out.
         article = article.replace(' data-main="1"', "", 1)
         end = article.rindex("</")
@@ -79,5 +92,12 @@ def training_page(seed: int) -> str:
         maybe(0.3, other(FORMS, _short(rng))), maybe(0.2, other(ADVERTS, _short(rng))), maybe(0.85, other(FOOTERS, _short(rng))),
     ]
     rng.shuffle(before)
+    around = rng.random()
+    if around < 0.15:
+        # Nothing but the article.
+        before, after = [], []
+    elif around < 0.3:
+        # One bare link stands for the menu.
+        before, after = [_block(rng.choice(("nav", "div", "p")), f'<a href="/">{_words(rng, 1, 3)}</a>', 0)], []
     body = "".join(before) + article + "".join(after)
     return f"<html><body>{f'<div>{body}</div>' if rng.random() < 0.3 else body}</body></html>"
