@@ -13,6 +13,7 @@ returns its main result.
 * ``merged_index_job``: one stored index per collection, merged into one.
 * ``tfidf_index_job``: every posting with its TF-IDF weight.
 * ``phrase_lookup_job``: an index with word positions, and phrases found in it.
+* ``search_results_job``: the most relevant documents of every lookup.
 * ``collocations_job``: word pairs that keep company.
 
 Every write is an action; a failing stage raises, so a run either finishes
@@ -37,8 +38,10 @@ from wordloom.operators.index import (
     term_frequencies,
     tfidf,
 )
+from wordloom.operators.lookups import RANKED_ANSWERS
 from wordloom.operators.ordering import number_rows
 from wordloom.operators.phrases import collocations, neighbours, phrase_matches, place_lines, word_places
+from wordloom.operators.ranked import best_documents, group_postings, snippets
 from wordloom.operators.stats import document_stats, piece_frequencies
 from wordloom.operators.tokens import remove_words, tokenize
 from wordloom.session import checkpoint_root
@@ -59,6 +62,7 @@ log = logging.getLogger(__name__)
 # The collection of files outside the corpus's folder; no folder can have this name.
 ELSEWHERE = "/"
 PLACES_SCHEMA = "word string, doc string, file_id bigint, place bigint"
+GROUPED_SCHEMA = "word string, doc string, weight double, part bigint"
 WEIGHTED_SCHEMA = "word string, doc string, tf bigint, df bigint, weight double"
 
 
@@ -214,6 +218,28 @@ def phrase_lookup_job(corpus: DataFrame, lookups: DataFrame, output: str) -> Dat
     return phrase_matches(lookups, read_published(corpus.sparkSession, output, PLACES_SCHEMA))
 
 
+def search_results_job(corpus: DataFrame, terms: DataFrame, stop: DataFrame, output: str, k: int = RANKED_ANSWERS) -> DataFrame:
+    """Answer every lookup with its most relevant documents and a line of each.
+
+    ``terms`` are the lookups' (lookup_id, term) rows. Postings with their
+    TF-IDF weights are stored under ``output``, in word order, and read from
+    there. Lookups of the same words are answered once.
+    """
+    spark = corpus.sparkSession
+    corpus = corpus.checkpoint()
+    grouped = group_postings(tfidf(term_frequencies(remove_words(tokenize(corpus), stop)).checkpoint()))
+    publish_table(grouped.repartitionByRange("word", "part").sortWithinPartitions("word", "part"), output)
+    postings = read_published(spark, output, GROUPED_SCHEMA)
+    by_lookup = terms.groupBy("lookup_id").agg(F.array_sort(F.collect_list("term")).alias("words"))
+    asks = by_lookup.groupBy("words").agg(F.min("lookup_id").alias("ask")).checkpoint()
+    words = asks.select("ask", F.explode("words").alias("word"))
+    answers = best_documents(words, postings, k).checkpoint()
+    pages = answers.join(snippets(answers, words, corpus), ["ask", "doc"])
+    return by_lookup.join(asks, "words").select("lookup_id", "ask").join(pages, "ask").drop("ask").select(
+        "lookup_id", "rank", "doc", "score", "path", "byte_offset", "snippet"
+    )
+
+
 def collocations_job(corpus: DataFrame) -> DataFrame:
     """Word pairs that stand side by side more often than chance explains."""
     checkpoint_root(corpus.sparkSession)

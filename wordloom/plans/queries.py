@@ -455,6 +455,13 @@ def phrase_lookup_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.phrase_lookup_job(_corpus(spark, root), read_table(spark, root, "lookups"), work_path(spark, "phrase_lookup_job"))
 
 
+def search_results_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most relevant documents of every lookup, each with its best line."""
+    out = work_path(spark, "search_results_job")
+    terms = lookups.lookup_terms(_lookups(spark, root), _stop(spark, root))
+    return jobs.search_results_job(_corpus(spark, root), terms, _stop(spark, root), out)
+
+
 def collocations_job(spark: SparkSession, root: str) -> DataFrame:
     """Neighbouring words that chance doesn't explain."""
     return jobs.collocations_job(_corpus(spark, root))
