@@ -88,6 +88,20 @@ def test_stored_ids_equal_the_library(spark, scratch):
     assert id_store.read_documents_ids(id_store.write_ids(empty, path, scratch, end_id=2), empty).count() == 0
 
 
+def test_a_shared_key_fills_several_shards_and_is_found_whole(spark, scratch):
+    texts = [f"{i % 997} word {i}" for i in range(3000)]
+    docs = spark.createDataFrame([(7 if i % 3 else i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    shards = id_store.write_ids(docs, vocabulary("word_bpe_49k.json"), scratch, end_id=2)
+    assert shards.where("first_key <= 7 and last_key >= 7").count() > 2
+    wanted = spark.createDataFrame([(7,), (9,), (10,)], "doc_id long")
+    found = id_store.read_documents_ids(shards, wanted)
+    assert "NestedLoop" not in found._jdf.queryExecution().toString()
+    rows = found.collect()
+    assert len(rows) == 2001 and {r.doc_id for r in rows} == {7, 9}
+    every = {r.start: r.token_ids for r in id_store.read_documents_ids(shards, docs).collect()}
+    assert len(every) == 3000 and all(every[r.start] == r.token_ids for r in rows)
+
+
 def test_marks_after_letters_that_normalizing_takes_apart():
     with open(vocabulary("word_bpe_49k.json"), encoding="utf-8") as file:
         content = file.read()

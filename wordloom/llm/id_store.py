@@ -25,9 +25,10 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -37,6 +38,8 @@ BITS_PER_KEY = 2.0
 MARKS = (".", ",", ";", ":", "!", "?")
 KNOWN_WORDS = 1_000_000
 LONGEST_KNOWN = 64
+# Ids read from a shard's file at once.
+IDS_AT_ONCE = 1 << 21
 TEXTS_AT_ONCE = 1_000
 SHARDS = "shard bigint, n_docs bigint, n_ids bigint, first_key bigint, last_key bigint, path string"
 
@@ -203,7 +206,9 @@ def write_ids(
     with open(vocabulary_path, encoding="utf-8") as file:
         vocabulary = spark.sparkContext.broadcast(file.read())
     keyed = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(MISSING_KEY)).alias("key"), F.col(text_col).alias("text"))
-    ordered = keyed.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "key").sortWithinPartitions("key", "text")
+    # Ranges are cut by the beginning of texts too, so documents that share a key can fill several shards.
+    ranges = [F.col("key"), F.left(F.col("text"), F.lit(100))]
+    ordered = keyed.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *ranges).sortWithinPartitions("key", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -235,34 +240,59 @@ def write_ids(
     return ordered.mapInArrow(run, SHARDS).checkpoint()
 
 
+def _runs(begin: np.ndarray, end: np.ndarray) -> Iterator[slice]:
+    """Documents that follow each other in a shard, at most IDS_AT_ONCE ids of them together unless one has more."""
+    first = 0
+    for at in range(1, len(begin) + 1):
+        if at == len(begin) or begin[at] != end[at - 1] or end[at] - begin[first] > IDS_AT_ONCE:
+            yield slice(first, at)
+            first = at
+
+
 def read_documents_ids(shards: DataFrame, keys: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """(id, start, token_ids) of the stored documents with the given keys.
 
-    ``start`` counts the ids of all documents before this one. Keys are sent
-    to their shard by range; each shard's files are read by one task, which
-    looks every key up in the index.
+    ``start`` counts the ids of all documents before this one. A key's shards
+    are found by binary search over their first and last keys, its documents in
+    the shard's index, and only their ids are read from the shard's file.
     """
-    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    placed = shards.withColumn("start", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)))
-    wanted = keys.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(MISSING_KEY)).alias("key")).distinct()
-    # One row per shard, whatever the number of documents.
-    per_shard = wanted.join(F.broadcast(placed), F.col("key").between(F.col("first_key"), F.col("last_key")))
-
-    def run(group: pa.Table) -> pa.Table:
-        path, start = group.column("path")[0].as_py(), group.column("start")[0].as_py()
-        base, _, width = path.rpartition(".")
-        index = ShardIndex.from_bytes(_read(f"{base}.index"))
-        ids = np.frombuffer(_read(f"{base}.ids"), f"<u{width}")
-        found = group.column("key").to_numpy()
-        first, count = index.find(found)
-        doc = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-        begin, end = index.offsets[doc], index.offsets[doc + 1]
-        return pa.table(
-            {
-                id_col: pa.array([None if k == MISSING_KEY else k for k in np.repeat(found, count).tolist()], pa.int64()),
-                "start": pa.array(start + begin),
-                "token_ids": pa.array([ids[a:b].astype("<u4").tobytes() for a, b in zip(begin, end)], pa.binary()),
-            }
-        )
+    # One short row per shard, whatever the number of documents.
+    listed = shards.orderBy("shard").collect()
+    first_keys, last_keys = (np.array([row[name] for row in listed], np.int64) for name in ("first_key", "last_key"))
+    starts = np.cumsum([0, *(row["n_ids"] for row in listed)])
+    paths = [row["path"] for row in listed]
+
+    @F.pandas_udf("array<int>")
+    def shards_of(key: pd.Series) -> pd.Series:
+        begin, end = np.searchsorted(last_keys, key, "left"), np.searchsorted(first_keys, key, "right")
+        return pd.Series([np.arange(a, b, dtype=np.int32) for a, b in zip(begin, end)])
 
-    return per_shard.groupBy("shard").applyInArrow(run, f"`{id_col}` bigint, start bigint, token_ids binary")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened, index, file, width = -1, None, None, 0
+        for batch in batches:
+            numbers, wanted = (column.to_numpy() for column in batch.columns)
+            for number in np.unique(numbers):
+                if number != opened:
+                    base, _, size = paths[number].rpartition(".")
+                    index, width = ShardIndex.from_bytes(_read(f"{base}.index")), int(size)
+                    fs, name = _file_system(f"{base}.ids")
+                    file, opened = fs.open_input_file(name), number
+                found = wanted[numbers == number]
+                first, count = index.find(found)
+                doc = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+                key, begin, end = np.repeat(found, count), index.offsets[doc], index.offsets[doc + 1]
+                for part in _runs(begin, end):
+                    low, high = int(begin[part][0]), int(end[part][-1])
+                    ids = np.frombuffer(file.read_at((high - low) * width, low * width), f"<u{width}").astype("<u4")
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array([None if k == MISSING_KEY else k for k in key[part].tolist()], pa.int64()),
+                            pa.array(starts[number] + begin[part]),
+                            pa.array([ids[a - low : b - low].tobytes() for a, b in zip(begin[part], end[part])], pa.binary()),
+                        ],
+                        names=[id_col, "start", "token_ids"],
+                    )
+
+    wanted = keys.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(MISSING_KEY)).alias("key")).distinct()
+    placed = wanted.select(F.explode(shards_of("key")).alias("shard"), "key").repartition("shard").sortWithinPartitions("shard", "key")
+    return placed.mapInArrow(run, f"`{id_col}` bigint, start bigint, token_ids binary")
