@@ -294,5 +294,10 @@ def read_documents_ids(shards: DataFrame, keys: DataFrame, id_col: str = "doc_id
                     )
 
     wanted = keys.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(MISSING_KEY)).alias("key")).distinct()
-    placed = wanted.select(F.explode(shards_of("key")).alias("shard"), "key").repartition("shard").sortWithinPartitions("shard", "key")
+    # A stated number of tasks, since keys are small and the ids that they lead to are not.
+    placed = (
+        wanted.select(F.explode(shards_of("key")).alias("shard"), "key")
+        .repartition(max(1, len(paths)), "shard")
+        .sortWithinPartitions("shard", "key")
+    )
     return placed.mapInArrow(run, f"`{id_col}` bigint, start bigint, token_ids binary")
