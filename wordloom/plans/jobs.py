@@ -15,6 +15,9 @@ returns its main result.
 * ``phrase_lookup_job``: an index with word positions, and phrases found in it.
 * ``search_results_job``: the most relevant documents of every lookup.
 * ``collocations_job``: word pairs that keep company.
+* ``extend_index_job``: the corpus merged into the index that earlier runs left.
+* ``lookups_as_of_job``: lookups answered from the index as it then stood.
+* ``vocabulary_rollup_job``: distinct words of folders and days, from stored sketches.
 
 Every write is an action; a failing stage raises, so a run either finishes
 or reports the error.
@@ -38,10 +41,12 @@ from wordloom.operators.index import (
     term_frequencies,
     tfidf,
 )
-from wordloom.operators.lookups import RANKED_ANSWERS
+from wordloom.operators.history import shared_periods, word_periods
+from wordloom.operators.lookups import RANKED_ANSWERS, distinct_asks, postings_of_asks
 from wordloom.operators.ordering import number_rows
 from wordloom.operators.phrases import collocations, neighbours, phrase_matches, place_lines, word_places
 from wordloom.operators.ranked import best_documents, group_postings, snippets
+from wordloom.operators.rollups import SUMMARY_SCHEMA, outdated_files, summarize_files, vocabulary_by_folder_and_day
 from wordloom.operators.stats import document_stats, piece_frequencies
 from wordloom.operators.tokens import remove_words, tokenize
 from wordloom.session import checkpoint_root
@@ -54,7 +59,8 @@ from wordloom.sinks.files import (
     write_index,
     write_postings,
 )
-from wordloom.sources.listing import with_collection
+from wordloom.sources.index_shards import index_quarantine, read_index
+from wordloom.sources.listing import current_files, read_corpus, with_collection
 from wordloom.sources.word_lists import write_word_list
 
 log = logging.getLogger(__name__)
@@ -64,6 +70,7 @@ ELSEWHERE = "/"
 PLACES_SCHEMA = "word string, doc string, file_id bigint, place bigint"
 GROUPED_SCHEMA = "word string, doc string, weight double, part bigint"
 WEIGHTED_SCHEMA = "word string, doc string, tf bigint, df bigint, weight double"
+PERIODS_SCHEMA = "word string, doc string, since timestamp, until timestamp"
 
 
 def stop_words_job(
@@ -246,6 +253,63 @@ def collocations_job(corpus: DataFrame) -> DataFrame:
     return collocations(neighbours(place_lines(corpus)).checkpoint())
 
 
+def extend_index_job(
+    corpus: DataFrame, shards: DataFrame, stop: DataFrame, output: str, rejected: str, case_sensitive: bool = False,
+    skip: DataFrame | None = None,
+) -> DataFrame:
+    """Merge the corpus into the frequency index that earlier runs left as text lines.
+
+    Counts of equally named documents are added up. Earlier words count as
+    stored when case is kept, else lower-cased; the lists apply to both
+    sides. Malformed lines of ``shards`` go to the table ``rejected``.
+    Writes the merged index to ``output`` in word order and returns it as read back.
+    """
+    publish_table(index_quarantine(shards), rejected)
+    new = term_frequencies(tokenize(corpus, case_sensitive=case_sensitive))
+    earlier = read_index(shards).where(F.col("layout") == "postings").select("word", "doc", "tf")
+    # Each side is summed up before they meet.
+    both = new.unionByName(merge_postings(earlier, fold_case=not case_sensitive))
+    merged = merge_postings(_without(both, stop, skip), fold_case=False).checkpoint()
+    return _write_numbered(corpus.sparkSession, merged, output)
+
+
+def lookups_as_of_job(
+    listing: DataFrame, lines: DataFrame, lookups: DataFrame, terms: DataFrame, stop: DataFrame, output: str
+) -> DataFrame:
+    """Answer every lookup from the index as it stood when it was asked: (lookup_id, doc).
+
+    ``terms`` are the lookups' (lookup_id, term) rows. The index with the
+    periods of its postings is stored under ``output`` in word order and
+    read from there. Lookups of the same words are answered once, for all times.
+    """
+    spark = listing.sparkSession
+    checkpoint_root(spark)
+    order = ["word", "doc", "since"]
+    publish_table(word_periods(listing, lines, stop).repartitionByRange(*order).sortWithinPartitions(*order), output)
+    by_lookup, asks = distinct_asks(terms)
+    asks = asks.checkpoint()
+    answers = shared_periods(postings_of_asks(asks, read_published(spark, output, PERIODS_SCHEMA)))
+    asked = by_lookup.join(asks, "words").select("lookup_id", "ask").join(lookups.select("lookup_id", "asked_at"), "lookup_id")
+    return asked.join(answers, "ask").where("since < asked_at and asked_at <= until").select("lookup_id", "doc")
+
+
+def vocabulary_rollup_job(listing: DataFrame, lines: DataFrame, output: str) -> DataFrame:
+    """Estimate the distinct words of every folder and day from a stored summary of each file.
+
+    Summaries are kept under ``output``. A later run reads the text of those
+    files only that are new or have new lines.
+    """
+    spark = listing.sparkSession
+    current = current_files(listing)
+    stored = read_published(spark, output, SUMMARY_SCHEMA)
+    due = outdated_files(current, lines, stored).checkpoint()
+    if not due.isEmpty():
+        corpus = read_corpus(listing, lines.join(due.select("file_id"), "file_id", "left_semi"))
+        kept = stored.join(due, "file_id", "left_anti").join(current, "file_id", "left_semi")
+        publish_table(kept.unionByName(summarize_files(corpus, due)), output)
+    return vocabulary_by_folder_and_day(current, read_published(spark, output, SUMMARY_SCHEMA))
+
+
 def run_stop_words(
     spark: SparkSession,
     inputs: list[str],

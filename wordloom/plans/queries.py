@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wordloom.operators import analysis, cooccurrence, counts, index, lookups, sketches, stats, tokens
 from wordloom.plans import incremental, jobs
-from wordloom.session import work_path
+from wordloom.session import checkpoint_root, work_path
 from wordloom.sinks import files, text_corpus
 from wordloom.sources import count_files, index_shards, listing, text_files, word_lists
 from wordloom.sources.tables import read_table, table_path
@@ -467,6 +467,33 @@ def collocations_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.collocations_job(_corpus(spark, root))
 
 
+def extend_index_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the corpus, with case kept and the editorial skip list, into the index of earlier runs."""
+    skip = word_lists.read_skip_list(read_table(spark, root, "word_lists"))
+    out, shards = work_path(spark, "extend_index_job"), read_table(spark, root, "index_shards")
+    return jobs.extend_index_job(
+        _corpus(spark, root), shards, _stop(spark, root), f"{out}/index", f"{out}/rejected", case_sensitive=True, skip=skip
+    )
+
+
+def lookups_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Every lookup answered from the index as it stood at the moment it was asked."""
+    asked, stop, out = _lookups(spark, root), _stop(spark, root), work_path(spark, "lookups_as_of")
+    return jobs.lookups_as_of_job(_listing(spark, root), _lines(spark, root), asked, lookups.lookup_terms(asked, stop), stop, out)
+
+
+def failed_lookups_report(spark: SparkSession, root: str) -> DataFrame:
+    """Word combinations that are looked up in vain, how often, and their unknown words."""
+    terms = lookups.lookup_terms(_lookups(spark, root), _stop(spark, root))
+    checkpoint_root(spark)
+    return lookups.failed_lookups(_lookups(spark, root), terms, _indexed_tf(spark, root).checkpoint())
+
+
+def vocabulary_rollup_job(spark: SparkSession, root: str) -> DataFrame:
+    """Files, words and estimated distinct words of every folder and day."""
+    return jobs.vocabulary_rollup_job(_listing(spark, root), _lines(spark, root), work_path(spark, "vocabulary_rollup_job"))
+
+
 def merge_stored_indexes_job(spark: SparkSession, root: str) -> DataFrame:
     """Index each collection on its own and merge the stored indexes."""
     out = work_path(spark, "merge_stored_indexes_job")
