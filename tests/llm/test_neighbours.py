@@ -44,3 +44,35 @@ def test_equal_scores_go_to_the_smallest_ids(spark):
     rows = [(0, False, -1, [1.0] + [0.0] * 7)] + [(0, True, (i * 37) % 100, v) for i, v in enumerate(signs)]
     found = neighbours._meet(spark.createDataFrame(rows, neighbours.KEYED), 5)
     assert sorted(r.id for r in found.collect()) == [0, 1, 2, 3, 4]
+
+
+def test_larger_sets_are_compared_with_a_smaller_share():
+    rng = np.random.default_rng(3)
+    shares = []
+    for n in (2_000, 40_000):
+        vectors = rng.normal(size=(n, 32))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        axes, probes = neighbours.hash_plan(n, 32)
+        stored = neighbours.bucket_keys(vectors, axes, 1)
+        scores = vectors[:60] @ vectors.T
+        scores[np.arange(60), np.arange(60)] = -2
+        found, compared = 0, 0
+        for query, keys in enumerate(neighbours.bucket_keys(vectors[:60], axes, probes)):
+            met = np.isin(stored, keys)
+            found += met.any(axis=1)[np.argsort(-scores[query])[:5]].sum()
+            compared += met.sum()
+        assert found / 300 >= 0.9
+        shares.append(compared / (60 * n))
+    assert shares[0] < 1 and shares[1] < 0.75 * shares[0]
+
+
+def test_crowded_buckets_are_split(spark):
+    rng = np.random.default_rng(4)
+    stored = [(i % 3, True, i, v.tolist()) for i, v in enumerate(rng.normal(size=(90, 4)))] + [(7, True, 500, [1.0] * 4)]
+    asked = [(key, False, 1000 + key, [1.0, 0.5, 0.0, 0.0]) for key in (0, 1, 7, 8)]
+    stored, asked = (spark.createDataFrame(rows, neighbours.KEYED) for rows in (stored, asked))
+    split = neighbours._split_crowded(stored, asked, most=8)
+    assert split.where("is_vector").groupBy("key").count().count() > 8
+    whole, parts = ({tuple(r) for r in neighbours._meet(keyed, 30).collect()} for keyed in (stored.union(asked), split))
+    assert len(whole) == 61
+    assert {r[:2] for r in whole} == {r[:2] for r in parts}

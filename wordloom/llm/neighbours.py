@@ -5,9 +5,13 @@ to the signed axis it then lies closest to; a table's bucket joins the hashes of
 a few such rotations. Queries also look into the buckets of the next closest
 axes. What is found in any table is ranked by exact cosine, in double precision.
 
+The number of buckets grows with the number of vectors, and that of the buckets
+a query looks into with its square root, so the share of all vectors that a
+query is compared with falls as the set grows.
+
 Vectors and queries meet bucket by bucket in sorted partitions: a bucket's
-queries come first and its vectors stream past them, so a bucket may be of any
-size. Equal vectors are searched once. Queries for which the tables yield too
+queries come first and its vectors stream past them. Crowded buckets, as of many
+vectors that nearly agree, are split over several tasks. Equal vectors are searched once. Queries for which the tables yield too
 few neighbours, as in very small sets, are compared with all vectors, in blocks.
 
 Vectors that are missing, zero, or hold missing or non-finite numbers take no
@@ -18,6 +22,7 @@ ignored.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,11 +32,16 @@ from pyspark.sql import functions as F
 
 from wordloom.session import checkpoint_root
 
-# With one hash a table has twice as many buckets as a vector has numbers. For a
-# set a hundred times larger, join one hash more and look into more buckets.
 TABLES = 10
-HASHES = 1
-PROBES = 14
+# Vectors a bucket holds on average, in sets that are large enough.
+BUCKET_SIZE = 64
+LEAST_BUCKETS = 512
+# Buckets a query looks into in each table, over the square root of their number.
+PROBED = 1.5
+# Sets of this size take twice as many, as their nearest vectors lie far away.
+SMALL_SET = 300
+# Vectors of a bucket that one task compares.
+CROWDED = 100_000
 FLIPS = 3
 # Neighbours a task gathers before it keeps only the nearest ones of each query.
 GATHERED = 300_000
@@ -54,22 +64,39 @@ def _rotate(vectors: np.ndarray, seed: tuple[int, ...]) -> np.ndarray:
     return vectors
 
 
-def bucket_keys(vectors: np.ndarray, probes: int) -> np.ndarray:
+def hash_plan(n_vectors: int, length: int) -> tuple[list[int], int]:
+    """How many axes each hash of a table tells apart, and how many buckets a query looks into.
+
+    The last hash takes as few axes as will do.
+    """
+    size = 1 << max(0, length - 1).bit_length()
+    wanted = max(LEAST_BUCKETS, n_vectors / BUCKET_SIZE)
+    axes, buckets = [size], 2 * size
+    while buckets < wanted:
+        last = min(size, 2)
+        while last < size and buckets * 2 * last < wanted:
+            last *= 2
+        axes.append(last)
+        buckets *= 2 * last
+    return axes, math.ceil(PROBED * math.sqrt(buckets) * (1 + SMALL_SET / max(n_vectors, SMALL_SET)))
+
+
+def bucket_keys(vectors: np.ndarray, axes: list[int], probes: int) -> np.ndarray:
     """For each unit vector and table, the keys of its ``probes`` closest buckets."""
-    size = 1 << max(0, vectors.shape[1] - 1).bit_length()
-    padded = np.pad(vectors, ((0, 0), (0, size - vectors.shape[1])))
-    near = min(size, probes)
+    padded = np.pad(vectors, ((0, 0), (0, axes[0] - vectors.shape[1])))
     keys = []
     for table in range(TABLES):
-        code, score = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1))
-        for hashed in range(HASHES):
-            turned = _rotate(padded, (table, hashed))
-            axes = np.argsort(-np.abs(turned), axis=1, kind="stable")[:, :near]
-            along = np.take_along_axis(turned, axes, axis=1)
-            code = (code[:, :, None] * (2 * size) + (2 * axes + (along > 0))[:, None, :]).reshape(len(vectors), -1)
-            score = (score[:, :, None] + np.abs(along)[:, None, :]).reshape(len(vectors), -1)
-            best = np.argsort(-score, axis=1, kind="stable")[:, :probes]
-            code, score = np.take_along_axis(code, best, axis=1), np.take_along_axis(score, best, axis=1)
+        code, lost = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1))
+        for hashed, kept in enumerate(axes):
+            turned = _rotate(padded, (table, hashed))[:, :kept]
+            signed = np.concatenate([turned, -turned], axis=1)
+            near = np.argsort(-signed, axis=1, kind="stable")[:, :probes]
+            along = np.take_along_axis(signed, near, axis=1)
+            code = (code[:, :, None] * (2 * kept) + near[:, None, :]).reshape(len(vectors), -1)
+            # The further an axis lies behind the closest one, the less likely it is a neighbour's.
+            lost = (lost[:, :, None] + ((along[:, :1] - along) ** 2)[:, None, :]).reshape(len(vectors), -1)
+            best = np.argsort(lost, axis=1, kind="stable")[:, :probes]
+            code, lost = np.take_along_axis(code, best, axis=1), np.take_along_axis(lost, best, axis=1)
         keys.append((code * TABLES + table) * 65_537 + vectors.shape[1])
     return np.concatenate(keys, axis=1)
 
@@ -84,17 +111,18 @@ def _by_length(batch: pa.RecordBatch, column: int) -> Iterator[tuple[np.ndarray,
         yield rows, vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _keyed(vectors: DataFrame, is_vector: bool) -> DataFrame:
+def _keyed(vectors: DataFrame, is_vector: bool, n_vectors: int) -> DataFrame:
     """A row for every bucket in which a vector is stored, or a query looks."""
-    probes = 1 if is_vector else PROBES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                for rows, units in _by_length(part, 1):
-                    keys = bucket_keys(units, probes)
-                    taken = part.take(pa.array(np.repeat(rows, keys.shape[1])))
+            for rows, units in _by_length(batch, 1):
+                axes, probes = hash_plan(n_vectors, units.shape[1])
+                probes = 1 if is_vector else probes
+                step = max(1, min(500, 20_000 // probes))
+                for start in range(0, len(rows), step):
+                    keys = bucket_keys(units[start : start + step], axes, probes)
+                    taken = batch.take(pa.array(np.repeat(rows[start : start + step], keys.shape[1])))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(keys.ravel()), pa.array(np.full(keys.size, is_vector)), taken.column(0), taken.column(1)],
                         names=["key", "is_vector", "id", "vector"],
@@ -103,6 +131,23 @@ def _keyed(vectors: DataFrame, is_vector: bool) -> DataFrame:
     return vectors.select("id", "vector").mapInArrow(run, KEYED)
 
 
+def _split_crowded(stored: DataFrame, looked_up: DataFrame, most: int = CROWDED) -> DataFrame:
+    """Vectors and queries by bucket; buckets of over ``most`` vectors are cut into parts, all of which their queries visit."""
+    n_parts = F.ceil(F.count(F.lit(1)) / most).alias("n_parts")
+    crowded = stored.groupBy("key").agg(n_parts).where("n_parts > 1").checkpoint()
+    if crowded.isEmpty():
+        return stored.union(looked_up)
+
+    def in_parts(keyed: DataFrame, parts: Column) -> DataFrame:
+        whole = F.array(F.lit(-1).cast("bigint"))
+        split = keyed.join(crowded, "key", "left").withColumn("part", F.explode(F.when(F.col("n_parts").isNull(), whole).otherwise(parts)))
+        key = F.when(F.col("part") < 0, F.col("key")).otherwise(F.xxhash64("key", "part"))
+        return split.select(key.alias("key"), "is_vector", "id", "vector")
+
+    one = F.array(F.pmod(F.xxhash64("id"), F.col("n_parts")))
+    return in_parts(stored, one).union(in_parts(looked_up, F.sequence(F.lit(0).cast("bigint"), F.col("n_parts") - 1)))
+
+
 def _nearest(found: np.ndarray, k: int) -> np.ndarray:
     """The ``k`` best distinct neighbours of each query among (query, id, score) records."""
     found = found[np.lexsort((found["id"], -found["score"], found["query"]))]
@@ -187,7 +232,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
     distinct = members.groupBy("vector").agg(F.min("id").alias("id"), F.collect_list("id").alias("ids")).checkpoint()
     queries = valid.where("is_query").select("id", "vector")
 
-    found = _meet(_keyed(distinct, True).union(_keyed(queries, False)), k + 1).checkpoint()
+    n_vectors = distinct.count()
+    found = _meet(_split_crowded(_keyed(distinct, True, n_vectors), _keyed(queries, False, n_vectors)), k + 1).checkpoint()
 
     def ranked(pairs: DataFrame) -> DataFrame:
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
