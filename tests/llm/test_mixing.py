@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from wordloom.llm import mixing
 
@@ -36,8 +37,6 @@ def test_targets_epochs_and_budgets(spark):
 
 
 def test_heavier_documents_are_taken_more_often(spark):
-    from pyspark.sql import functions as F
-
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("one two").alias("text"), F.lit("s").alias("source"))
     weight = F.when(F.col("doc_id") % 2 == 0, 4.0).otherwise(1.0)
     taken = mixing.mix(docs, weight=weight, share=0.25).where("taken > 0").groupBy((F.col("doc_id") % 2).alias("odd")).count()
@@ -51,3 +50,22 @@ def test_reruns_agree_and_empty_table(spark):
     first, again = (sorted(map(tuple, _mix(spark, rows).collect())) for _ in range(2))
     assert first == again
     assert _mix(spark, []).count() == 0
+
+
+def test_which_documents_are_taken(spark):
+    """Complete epochs, then documents in the order of their draws while more than half of one fits."""
+    rows = [(None if i % 9 == 0 else i, "abc"[i % 3] if i % 7 else None, " ".join(["word"] * (1 + i * i % 40)) + f" {i}") for i in range(200)]
+    rows.append((5000, "a", "long " * 30_000))
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    draw = -F.log(mixing.uniform(F.col("doc_id"), F.col("text"), F.lit(0))) / mixing.text_weight("text")
+    keys = {r.text: r.key for r in docs.select("text", draw.alias("key")).collect()}
+    got = {r.text: r for r in mixing.mix(docs, carry=["text", "source"]).collect()}
+    assert len({r.copies for r in got.values()}) > 2
+    for source in ("a", "b", "c", None):
+        texts = sorted((t for _, s, t in rows if s == source), key=keys.get)
+        target, whole = got[texts[0]].target, sum(len(t.split()) for t in texts)
+        epochs, before = int(target // whole), 0
+        for text in texts:
+            n = len(text.split())
+            assert got[text].copies == epochs + (before + n / 2 <= target - epochs * whole)
+            before += n

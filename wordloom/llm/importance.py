@@ -7,13 +7,14 @@ n-gram. The documents with the largest weights after adding Gumbel noise are
 kept, which draws them without replacement in proportion to their weights.
 
 The cost is set on labelled documents that the models have not seen, so that it
-separates wanted from unwanted ones best; how many documents are drawn is how
-many have a weight above one. Labelled documents are used up to a fixed number;
-the corpus is counted whole.
-
-Missing and empty texts have no n-grams and weight one, repeated rows are drawn
-each for itself, an empty table gives an empty result, and other columns are
-ignored.
+separates wanted from unwanted ones best. The caller says how many documents to
+draw; else it is as many as have a weight of one or more. Labelled documents are
+used up to a fixed number; the corpus is counted whole.
+
+Missing and empty texts have no n-grams and weight one. Rows that share an id, or
+have none, are drawn apart if their texts differ; equal rows share one draw. An id
+with several labels is wanted only if all of them say so. An empty table gives an
+empty result, and other columns are ignored.
 """
 
 from __future__ import annotations
@@ -129,7 +130,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     """Models of wanted and raw text from ``labels`` (id, wanted) and all of ``docs``."""
     chance = F.xxhash64(F.col(id_col), F.lit("importance"))
     sample = labels.where(F.col("wanted").isNotNull()).orderBy(chance, id_col).limit(MOST_LABELLED)
-    sample = sample.select(id_col, "wanted", (chance % 2 == 0).alias("counts")).dropDuplicates([id_col])
+    sample = sample.groupBy(id_col).agg(F.min("wanted").alias("wanted")).withColumn("counts", chance % 2 == 0)
     # At most MOST_LABELLED rows of three small values.
     known = docs.select(id_col, F.col(text_col).cast("binary").alias("text")).join(F.broadcast(sample), id_col, "left")
     counts = count_ngrams(known.select("text", (F.col("wanted") & F.col("counts")).alias("good"))).toPandas()
@@ -142,16 +143,23 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
 
 def resample(
-    docs: DataFrame, ratio: Ratio, id_col: str = "doc_id", text_col: str = "text", seed: int = 0, carry: Sequence[str] = ()
+    docs: DataFrame, ratio: Ratio, id_col: str = "doc_id", text_col: str = "text", seed: int = 0, carry: Sequence[str] = (),
+    size: int | None = None,
 ) -> DataFrame:
-    """(id, log_weight, n_ngrams, kept) for every document, and its columns named in ``carry``."""
-    scored = docs.select(F.col(id_col), *carry, log_weight(F.col(text_col).cast("binary"), ratio, docs).alias("w"))
-    gumbel = -F.log(-F.log(uniform(F.col(id_col), F.lit(seed))))
+    """(id, log_weight, n_ngrams, kept) for every document, and its columns named in ``carry``.
+
+    ``size`` documents are kept: those with the largest log weights after adding
+    Gumbel noise. Without it, as many are as have a log weight of zero or more.
+    """
+    gumbel = -F.log(-F.log(uniform(F.col(id_col), F.col(text_col), F.lit(seed))))
+    scored = docs.select(
+        F.col(id_col), *carry, gumbel.alias("gumbel"), log_weight(F.col(text_col).cast("binary"), ratio, docs).alias("w")
+    )
     ranked = number_rows(
-        scored.select(id_col, *carry, F.col("w.weight").alias("log_weight"), F.col("w.n").alias("n_ngrams"))
-        .withColumn("drawn", -(F.col("log_weight") + gumbel)),
+        scored.select(id_col, *carry, F.col("w.weight").alias("log_weight"), F.col("w.n").alias("n_ngrams"), "gumbel")
+        .withColumn("drawn", -(F.col("log_weight") + F.col("gumbel"))).drop("gumbel"),
         ["drawn", id_col, "n_ngrams"],
         name="place",
     )
-    wanted = ranked.where("log_weight >= 0").count()
+    wanted = ranked.where("log_weight >= 0").count() if size is None else size
     return ranked.select(id_col, "log_weight", "n_ngrams", (F.col("place") <= wanted).alias("kept"), *carry)

@@ -87,7 +87,7 @@ def mix(
     words that is. Reruns with the same seed agree.
     """
     checkpoint_root(docs.sparkSession)
-    draw = -F.log(uniform(F.col(id_col), F.lit(seed)))
+    draw = -F.log(uniform(F.col(id_col), F.col(text_col), F.lit(seed)))
     sized = docs.select(
         F.col(id_col).alias("id"),
         F.col(source_col).alias("source"),
