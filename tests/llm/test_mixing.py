@@ -59,7 +59,7 @@ def test_which_documents_are_taken(spark):
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
     draw = -F.log(mixing.uniform(F.col("doc_id"), F.col("text"), F.lit(0))) / mixing.text_weight("text")
     keys = {r.text: r.key for r in docs.select("text", draw.alias("key")).collect()}
-    got = {r.text: r for r in mixing.mix(docs, carry=["text", "source"]).collect()}
+    got = {r.text: r for r in mixing.mix(docs, carry=["text"]).collect()}
     assert len({r.copies for r in got.values()}) > 2
     for source in ("a", "b", "c", None):
         texts = sorted((t for _, s, t in rows if s == source), key=keys.get)
