@@ -374,7 +374,7 @@ def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_stop_words(spark: SparkSession, root: str) -> DataFrame:
-    """Stop words estimated from a fixed sample of token occurrences."""
+    """Stop words, counted by name only in hash buckets that hold enough tokens."""
     return sketches.approx_frequent(_tokens(spark, root, keep=()), counts.STOP_WORD_THRESHOLD)
 
 
