@@ -60,6 +60,12 @@ def test_probabilities_add_up(spark):
     assert np.allclose(known + shared, 1)
 
 
+def test_vectors_learn_from_all_text(spark):
+    docs = table(spark, enumerate(texts(600, 4))).coalesce(1)
+    learnt, everything = log_bilinear.fit(docs)[0], log_bilinear.fit(docs, share=1.0)[0]
+    assert np.allclose(learnt.vectors.flat(), everything.vectors.flat())
+
+
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     model, counts = log_bilinear.fit(empty)

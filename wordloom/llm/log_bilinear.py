@@ -10,8 +10,8 @@ were never seen.
 
 The vectors are trained by noise-contrastive estimation: telling the class that
 follows from classes drawn by frequency. Each task trains on stretches of its
-own texts, and the results are averaged, so what is learnt from grows with the
-corpus. Counts of the most frequent words go to every task; others are joined.
+own texts, all of them, and the results are averaged. Counts of the most
+frequent words go to every task; others are joined.
 
 Texts are lower-cased (A-Z), cut at ASCII blanks and closed by an end token.
 Missing texts count as empty. Rows with missing or repeated ids are scored each
@@ -98,10 +98,13 @@ class Vectors:
         return Vectors(shorten(self.context), shorten(self.target), np.clip(self.bias, -40, 20), self.weights * min(1, HEAVIEST / weight))
 
     def predict(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Context vectors of ``classes``, and what the CONTEXT before each later one predict for it."""
-        seen = self.context[classes]
+        """Context vectors of ``classes``, and what the CONTEXT before each later one predict for it.
+
+        Each place has a column.
+        """
+        seen = np.take(self.context.T, classes, axis=1)
         n = len(classes) - CONTEXT
-        return seen, sum(self.weights[j] * seen[CONTEXT - 1 - j : CONTEXT - 1 - j + n] for j in range(CONTEXT))
+        return seen, sum(self.weights[j][:, None] * seen[:, CONTEXT - 1 - j : CONTEXT - 1 - j + n] for j in range(CONTEXT))
 
 
 def train(vectors: Vectors, shares: np.ndarray, stretches: Iterator[np.ndarray]) -> tuple[Vectors, int]:
@@ -113,30 +116,36 @@ def train(vectors: Vectors, shares: np.ndarray, stretches: Iterator[np.ndarray])
     squares = [np.full_like(part, 1e-2) for part in parts]
     n = 0
     for classes in stretches:
+        size = len(classes) - CONTEXT
         real = (classes[CONTEXT:] != NOTHING).astype(np.float32)
-        target = np.where(real, classes[CONTEXT:], 0).astype(np.int32)
+        target = np.where(real, classes[CONTEXT:], 0)
         noise = rng.choice(CLASSES, NOISE, p=shares)
         seen, predicted = vectors.predict(classes)
-        of_target = np.einsum("td,td->t", predicted, vectors.target[target]) + vectors.bias[target] - log_noise[target]
-        of_noise = predicted @ vectors.target[noise].T + vectors.bias[noise] - log_noise[noise]
+        of_class, of_others = np.take(vectors.target.T, target, axis=1), vectors.target[noise]
+        bias = vectors.bias - log_noise
         # How far the odds of being real are from the truth, for real and for noise classes.
-        short = real / (1 + np.exp(of_target))
-        over = -real[:, None] / (1 + np.exp(-of_noise))
-
-        chosen = np.zeros((len(classes), CLASSES + 1), np.float32)
-        chosen[np.arange(len(classes)), classes] = 1
-        to_target = chosen[CONTEXT:, :CLASSES].T @ (short[:, None] * np.column_stack([predicted, np.ones(len(predicted))]))
-        np.add.at(to_target, noise, over.T @ np.column_stack([predicted, np.ones(len(predicted))]))
-        back = short[:, None] * vectors.target[target] + over @ vectors.target[noise]
-        to_seen, to_weights = np.zeros_like(seen), np.empty_like(vectors.weights)
+        short = real / (1 + np.exp((predicted * of_class).sum(axis=0) + bias[target]))
+        over = -real / (1 + np.exp(-(of_others @ predicted + bias[noise][:, None])))
+
+        back = short * of_class + of_others.T @ over
+        adds, to_weights = np.zeros((2 * WIDTH + 1, len(classes)), np.float32), np.empty_like(vectors.weights)
         for j in range(CONTEXT):
-            place = slice(CONTEXT - 1 - j, CONTEXT - 1 - j + len(back))
-            to_seen[place] += back * vectors.weights[j]
-            to_weights[j] = (back * seen[place]).sum(axis=0)
-        for part, square, slope in zip(parts, squares, (chosen.T @ to_seen, to_target[:, :-1], to_target[:, -1], to_weights)):
-            slope = slope * (100 / STRETCH)
+            place = slice(CONTEXT - 1 - j, CONTEXT - 1 - j + size)
+            adds[:WIDTH, place] += vectors.weights[j][:, None] * back
+            to_weights[j] = (back * seen[:, place]).sum(axis=1)
+        with_bias = np.vstack([predicted, np.ones(size, np.float32)])
+        adds[WIDTH:, CONTEXT:] = short * with_bias
+        # What all places of a class add to it, as context and as target.
+        order = np.argsort(classes, kind="stable")
+        present, first = np.unique(classes[order], return_index=True)
+        sums = np.zeros((CLASSES + 1, len(adds)), np.float32)
+        sums[present] = np.add.reduceat(adds.T[order], first)
+        to_target = sums[:CLASSES, WIDTH:]
+        np.add.at(to_target, noise, over @ with_bias.T)
+        for part, square, slope in zip(parts, squares, (sums[:, :WIDTH], to_target[:, :-1], to_target[:, -1], to_weights)):
+            slope = slope * np.float32(100 / STRETCH)
             square += slope**2
-            part += (RATE * slope / np.sqrt(square)).astype(np.float32)
+            part += RATE * slope / np.sqrt(square)
         n += int(real.sum())
     return vectors, n
 
@@ -149,8 +158,8 @@ def class_scores(vectors: Vectors, classes: np.ndarray) -> np.ndarray:
     for begin in range(0, len(scores), STRETCH):
         stretch = classes[begin : begin + STRETCH + CONTEXT]
         _, predicted = vectors.predict(stretch)
-        products = np.column_stack([predicted, np.ones(len(predicted), np.float32)]) @ table
-        of_target = products[np.arange(len(predicted)), np.minimum(stretch[CONTEXT:], CLASSES - 1)]
+        products = np.vstack([predicted, np.ones(predicted.shape[1], np.float32)]).T @ table
+        of_target = products[np.arange(len(products)), np.minimum(stretch[CONTEXT:], CLASSES - 1)]
         scores[begin : begin + STRETCH] = of_target - np.log(np.exp(products, out=products) @ ones)
     return scores
 
@@ -247,10 +256,11 @@ def _cut(classes: np.ndarray, rng: np.random.Generator, share: float) -> Iterato
             yield classes[begin : begin + STRETCH + CONTEXT]
 
 
-def fit(docs: DataFrame, text_col: str = "text", share: float = 0.125) -> tuple[Model, DataFrame]:
+def fit(docs: DataFrame, text_col: str = "text", share: float = 1.0) -> tuple[Model, DataFrame]:
     """The model of all texts, and the (word, n) counts that scoring joins for rare words.
 
-    Every text is counted; the vectors learn from ``share`` of all stretches of text.
+    Every text is counted, and the vectors learn from every text. A smaller ``share``
+    of all stretches of text gives a rougher model sooner.
     """
     spark = docs.sparkSession
     texts = docs.select(text_or_empty(F.col(f"`{text_col}`")).cast("binary").alias("text"))
