@@ -6,6 +6,9 @@ import math
 
 from wordloom.operators.cooccurrence import shared_documents
 from wordloom.operators.index import frequency_index, index_changes, number_terms, tfidf
+from wordloom.plans import jobs
+from wordloom.session import checkpoint_root, list_dir
+from wordloom.sources.tables import SCHEMAS
 
 
 def _tf(spark, rows):
@@ -46,3 +49,17 @@ def test_tfidf(spark):
     assert got["b", "y"] == (2, 1.0)
     assert got["a", "x"][0] == 1 and math.isclose(got["a", "x"][1], a / math.hypot(a, b))
     assert math.isclose(got["b", "x"][1], b / math.hypot(a, b))
+
+
+def test_intermediate_tables_are_files_not_checkpoints(spark, scratch):
+    corpus = spark.createDataFrame([(1, 0, "/data/corpus/x/a.txt", "a.txt", "red fox")], "file_id long, byte_offset long, path string, doc string, line string")
+    stop = spark.createDataFrame([], "word string")
+    shards = spark.createDataFrame([], SCHEMAS["index_shards"])
+    kept = set(list_dir(spark, checkpoint_root(spark)))
+    built = [
+        jobs.merged_index_job(corpus, stop, f"{scratch}/parts", f"{scratch}/merged"), jobs.frequency_index_job(corpus, stop, f"{scratch}/tf"),
+        jobs.inverted_index_job(corpus, stop, f"{scratch}/docs"), jobs.extend_index_job(corpus, shards, stop, f"{scratch}/new", f"{scratch}/bad"),
+    ]
+    assert [sorted(r.word for r in index.collect()) for index in built] == [["fox", "red"]] * 4
+    # Checkpoints hold rows uncompressed.
+    assert not [name for name in set(list_dir(spark, checkpoint_root(spark))) - kept if name.startswith("rdd-")]
