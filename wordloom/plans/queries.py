@@ -50,7 +50,8 @@ def _indexed_tf(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _numbered_frequency_index(spark: SparkSession, root: str) -> DataFrame:
-    return index.number_terms(index.frequency_index(_indexed_tf(spark, root))).select("term_id", "word", "postings")
+    tf = stored(_indexed_tf(spark, root), "term-frequencies")
+    return index.number_terms(index.frequency_index(tf)).select("term_id", "word", "postings")
 
 
 # ---------------------------------------------------------------- listing and corpus
