@@ -120,3 +120,13 @@ def test_perfect_hash_numbers_keys_without_gaps_and_knows_strangers():
     first, count = index.find(keys)
     assert first.tolist() == list(range(len(keys))) and set(count.tolist()) == {1}
     assert index.find(keys[:2000] + 1)[1].sum() <= 1
+
+
+def test_decoding_in_the_same_pass_takes_no_second_worker(spark):
+    path = vocabulary("byte_bpe_50k.json")
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(["", "two words", None, *odd_texts()[:300]])], "doc_id long, text string")
+    both = trie_bpe.encode(docs, path, decoded=True)
+    apart = trie_bpe.encode(docs, path)
+    apart = apart.withColumn("decoded", trie_bpe.decode("token_ids", path, apart))
+    assert both.orderBy("doc_id").collect() == apart.orderBy("doc_id").collect()
+    assert "ArrowEvalPython" not in both._jdf.queryExecution().toString()

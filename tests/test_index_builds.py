@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 from wordloom.operators.cooccurrence import shared_documents
-from wordloom.operators.index import frequency_index, index_changes, number_terms, tfidf
+from wordloom.operators.index import frequency_index, index_changes, number_postings, number_terms, posting_changes, tfidf
 from wordloom.plans import jobs
 from wordloom.session import checkpoint_root, list_dir
 from wordloom.sources.tables import SCHEMAS
@@ -63,3 +63,18 @@ def test_intermediate_tables_are_files_not_checkpoints(spark, scratch):
     assert [sorted(r.word for r in index.collect()) for index in built] == [["fox", "red"]] * 4
     # Checkpoints hold rows uncompressed.
     assert not [name for name in set(list_dir(spark, checkpoint_root(spark))) - kept if name.startswith("rdd-")]
+
+
+def test_changes_between_stored_postings(spark):
+    kind = "term_id long, word string, doc string, tf long"
+    old = spark.createDataFrame([(1, "a", "x", 1), (1, "a", "y", 2), (2, "c", "x", 1)], kind)
+    new = spark.createDataFrame([(1, "a", "x", 1), (1, "a", "y", 3), (2, "b", "x", 1), (3, "c", "x", 1), (3, "c", "y", 4)], kind)
+    changes = sorted(map(tuple, posting_changes(old, new).collect()))
+    assert changes == [("a", "y", 1, 1, 2, 3), ("b", "x", None, 2, None, 1), ("c", "y", 2, 3, None, 4)]
+
+
+def test_postings_meet_stored_numbers(spark):
+    numbered = number_postings(spark.createDataFrame([("b", "x", 1), ("a", "x", 2), ("a", "y", 1)], "word string, doc string, tf long"))
+    assert sorted(map(tuple, numbered.collect())) == [(1, "a", "x", 2), (1, "a", "y", 1), (2, "b", "x", 1)]
+    # Numbering the words is over by then.
+    assert "Window" not in numbered._jdf.queryExecution().toString()

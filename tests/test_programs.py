@@ -88,3 +88,12 @@ def test_files_outside_the_root_are_one_more_collection(spark, scratch):
     assert rows["bird"] == (2, [("[x]*?.txt", 1), ("a b+c%20d.txt", 1)])
     assert rows["cat"] == (2, [("[x]*?.txt", 2), ("a b+c%20d.txt", 2), ("tab\tname,é.txt", 1)])
     assert rows["dog"] == (1, [("100%.txt", 2)])
+
+
+def test_files_of_different_names_share_a_folder(spark, scratch):
+    rows = [(f"/{place}/{name}.txt", f"{name}.txt", 0, f"{place} {name}") for place in "ab" for name in range(20)]
+    corpus = spark.createDataFrame(rows, "path string, doc string, byte_offset long, line string").coalesce(1)
+    folders = write_text_corpus(corpus, f"{scratch}/corpus")
+    inner = [names for folder in folders for _, _, names in os.walk(folder) if names]
+    assert sum(map(len, inner)) == 40 and len(inner) <= 2 * len(folders)
+    assert sorted(r.line for r in read_text_corpus(spark, folders).collect()) == sorted(row[3] for row in rows)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from helpers import data_dir
+from wordloom.operators.sketches import approx_frequent
 from wordloom.plans import queries
 
 ROOT = "sf0.01"
@@ -87,3 +88,10 @@ def test_lookup_terms_per_day(spark):
         assert r["n_lookups"] == lookups[r["day"]]
         n = exact.get(r["day"], 0)
         assert abs(r["n_terms_est"] - n) <= 0.05 * n
+
+
+def test_tokens_stay_where_they_are_until_counted(spark):
+    tokens = spark.createDataFrame([(w,) for w in "aaaabbc"], "word string")
+    found = approx_frequent(tokens, 2)
+    assert [tuple(r) for r in found.collect()] == [("a", 4.0)]
+    assert "rightHint=(strategy=broadcast)" in found._jdf.queryExecution().optimizedPlan().toString()

@@ -69,10 +69,7 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Encode and decode every document; digests of the ids and of the decoded text."""
-    path = vocabulary("byte_bpe_50k.json")
-    encoded = trie_bpe.encode(read_documents(spark, root), path)
-    decoded = encoded.withColumn("decoded", trie_bpe.decode("token_ids", path, encoded))
-    return decoded.select(
+    return trie_bpe.encode(read_documents(spark, root), vocabulary("byte_bpe_50k.json"), decoded=True).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -245,8 +245,13 @@ def _encoder(vocabulary: str) -> TrieEncoder:
     return TrieEncoder(vocabulary)
 
 
-def encode(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, token_ids): the ids as little-endian 32-bit numbers.
+def encode(
+    docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False
+) -> DataFrame:
+    """(id, token_ids): the ids as little-endian 32-bit numbers; with ``decoded``, also the text that they stand for.
+
+    Decoding in the same pass saves the workers, and the copies of all ids, that
+    ``decode`` needs beside those of the encoder.
 
     ``vocabulary_path`` names a byte-level tokenizer's JSON file on the
     driver; its content, of fixed size, travels with the tasks.
@@ -260,10 +265,14 @@ def encode(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_c
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
                 codes = encoder.encode([t or "" for t in part.column(1).to_pylist()])
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(codes, pa.binary())], names=[id_col, "token_ids"])
+                columns = {id_col: part.column(0), "token_ids": pa.array(codes, pa.binary())}
+                if decoded:
+                    columns["decoded"] = pa.array([decode_ids(c, encoder.spelled) for c in codes], pa.string())
+                yield pa.RecordBatch.from_arrays([*columns.values()], names=[*columns])
 
     kept = docs.select(id_col, text_col)
-    return kept.mapInArrow(run, f"`{id_col}` {kept.schema[id_col].dataType.simpleString()}, token_ids binary")
+    schema = f"`{id_col}` {kept.schema[id_col].dataType.simpleString()}, token_ids binary"
+    return kept.mapInArrow(run, f"{schema}, decoded string" if decoded else schema)
 
 
 def decode(token_ids: Column | str, vocabulary_path: str, docs: DataFrame) -> Column:

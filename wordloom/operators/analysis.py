@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.operators.ordering import number_rows, rank_top, top_per_group
+from wordloom.session import stored
 
 # A line is late when it was read more than this many seconds after its
 # file was listed.
@@ -160,23 +161,26 @@ def threshold_crossings(line_tokens: DataFrame, threshold: int, bucket_seconds:
     frequent word from landing whole in one task, counts are first summed
     per (word, hour of read_at); the running total over those buckets finds
     the hour of the crossing, and only that hour's lines of the word are
-    ordered line by line. Columns: word, crossed_at, n.
+    counted and ordered line by line. ``line_tokens`` is read twice. Columns:
+    word, crossed_at, n.
     """
     from pyspark.sql import Window
 
-    per_line = line_tokens.groupBy("word", "read_at", "file_id", "byte_offset").agg(F.count(F.lit(1)).alias("c"))
     bucket = F.floor(F.unix_seconds("read_at") / bucket_seconds)
-    per_bucket = per_line.groupBy("word", bucket.alias("bucket")).agg(F.sum("c").alias("c"))
+    per_bucket = stored(line_tokens.groupBy("word", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("c")), "hourly-counts")
     totals = per_bucket.groupBy("word").agg(F.sum("c").alias("n")).where(F.col("n") > threshold)
     by_bucket = Window.partitionBy("word").orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = per_bucket.join(totals.select("word"), "word", "left_semi").withColumn("cum", F.sum("c").over(by_bucket))
-    crossing = (
+    crossing = stored(
         running.where(F.col("cum") > threshold)
         .groupBy("word")
         .agg(F.min(F.struct("bucket", "cum", "c")).alias("first"))
-        .select("word", F.col("first.bucket").alias("bucket"), (F.col("first.cum") - F.col("first.c")).alias("before"))
+        .select("word", F.col("first.bucket").alias("bucket"), (F.col("first.cum") - F.col("first.c")).alias("before")),
+        "crossing-hours",
     )
-    in_bucket = per_line.withColumn("bucket", bucket).join(crossing, ["word", "bucket"])
+    in_bucket = line_tokens.withColumn("bucket", bucket).join(crossing, ["word", "bucket"]).groupBy(
+        "word", "before", "read_at", "file_id", "byte_offset"
+    ).agg(F.count(F.lit(1)).alias("c"))
     by_line = (
         Window.partitionBy("word")
         .orderBy("read_at", "file_id", "byte_offset")
@@ -193,12 +197,14 @@ def first_seen_words(line_tokens: DataFrame, window_seconds: int = 3600) -> Data
     """Per word: the first read_at of a line holding it, and its lines in the next hour.
 
     Columns: word, first_seen, n_lines_first_hour (lines with read_at in
-    [first_seen, first_seen + 1 hour)).
+    [first_seen, first_seen + 1 hour)). ``line_tokens`` is read twice, so that
+    only lines of a word's first hour need be told apart.
     """
-    word_lines = line_tokens.select("word", "file_id", "byte_offset", "read_at").distinct()
-    first = word_lines.groupBy("word").agg(F.min("read_at").alias("first_seen"))
+    first = stored(line_tokens.groupBy("word").agg(F.min("read_at").alias("first_seen")), "first-seen")
     limit = F.col("first_seen") + F.make_dt_interval(secs=F.lit(window_seconds))
-    in_hour = word_lines.join(first, "word").where(F.col("read_at") < limit)
+    in_hour = line_tokens.join(first, "word").where(F.col("read_at") < limit).select(
+        "word", "first_seen", "file_id", "byte_offset", "read_at"
+    ).distinct()
     return in_hour.groupBy("word", "first_seen").agg(F.count(F.lit(1)).cast("bigint").alias("n_lines_first_hour"))
 
 

@@ -73,11 +73,12 @@ def approx_frequent(tokens: DataFrame, threshold: int, buckets: int = STOP_WORD_
     """Words counted more than ``threshold`` times: word, n_est.
 
     At most (tokens / threshold) buckets can exceed the threshold, so few words
-    are left to be counted by name.
+    are left to be counted by name. The numbers of these buckets, never more than
+    ``buckets``, go to the tokens, which don't move before they are counted.
     """
     hashed = tokens.select("word", F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("bucket"))
     full = hashed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > threshold).select("bucket")
-    counted = hashed.join(full, "bucket", "left_semi").groupBy("word").agg(F.count(F.lit(1)).cast("double").alias("n_est"))
+    counted = hashed.join(F.broadcast(full), "bucket", "left_semi").groupBy("word").agg(F.count(F.lit(1)).cast("double").alias("n_est"))
     return counted.where(F.col("n_est") > threshold)
 
 

@@ -11,6 +11,7 @@ read, and nothing is deleted.
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,23 +31,26 @@ def write_text_corpus(corpus: DataFrame, path: str) -> list[str]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, base = FileSystem.from_uri(root)
         attempt = uuid.uuid4().hex
-        current, file, n_files = None, None, 0
+        current, file, copies, n_folders = None, None, Counter(), 0
         try:
             for batch in batches:
                 for source, name, line in zip(*(column.to_pylist() for column in batch.columns)):
                     if file is None or source != current:
                         if file is not None:
                             file.close()
-                        # A folder of its own lets files from different places share a name.
-                        folder = f"{base}/{attempt}/{n_files}"
-                        storage.create_dir(folder, recursive=True)
+                        # Files from different places that share a name go to different folders.
+                        folder = f"{base}/{attempt}/{copies[name]}"
+                        if copies[name] == n_folders:
+                            storage.create_dir(folder, recursive=True)
+                            n_folders += 1
                         file = storage.open_output_stream(f"{folder}/{name}")
-                        current, n_files = source, n_files + 1
+                        current = source
+                        copies[name] += 1
                     file.write(f"{line or ''}\n".encode())
         finally:
             if file is not None:
                 file.close()
-        if n_files:
+        if copies:
             yield pa.RecordBatch.from_arrays([pa.array([f"{root}/{attempt}"])], names=["folder"])
 
     order = ["path", "byte_offset"]
