@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.operators import analysis
 from wordloom.operators.analysis import first_seen_words, threshold_crossings
 
 
@@ -41,3 +42,16 @@ def test_first_hours_are_picked_before_lines_are_told_apart(spark):
     found = first_seen_words(line_tokens(spark))
     assert minutes(found, "first_seen") == {"a": (0, 3), "b": (25, 1), "c": (275, 1)}
     assert picked_before_counted_by_line(found)
+
+
+def test_hours_are_counted_for_frequent_words_only(spark, monkeypatch):
+    kept = {}
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        kept[name] = df.localCheckpoint()
+        return kept[name]
+
+    monkeypatch.setattr(analysis, "stored", keep)
+    threshold_crossings(line_tokens(spark), 3)
+    assert "hourly-counts" not in kept
+    assert sorted(map(tuple, kept["frequent-words"].collect())) == [("a", 24), ("b", 4)]

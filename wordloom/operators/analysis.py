@@ -158,19 +158,21 @@ def threshold_crossings(line_tokens: DataFrame, threshold: int, bucket_seconds:
     """When each word's running count first exceeds ``threshold``.
 
     Lines are taken in order of read_at, file_id, byte_offset. To keep a very
-    frequent word from landing whole in one task, counts are first summed
-    per (word, hour of read_at); the running total over those buckets finds
-    the hour of the crossing, and only that hour's lines of the word are
-    counted and ordered line by line. ``line_tokens`` is read twice. Columns:
-    word, crossed_at, n.
+    frequent word from landing whole in one task, the counts of words that exceed
+    it at all are first summed per (word, hour of read_at); the running total
+    over those buckets finds the hour of the crossing, and only that hour's lines
+    of the word are counted and ordered line by line. ``line_tokens`` is read
+    three times. Columns: word, crossed_at, n.
     """
     from pyspark.sql import Window
 
     bucket = F.floor(F.unix_seconds("read_at") / bucket_seconds)
-    per_bucket = stored(line_tokens.groupBy("word", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("c")), "hourly-counts")
-    totals = per_bucket.groupBy("word").agg(F.sum("c").alias("n")).where(F.col("n") > threshold)
+    totals = stored(line_tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > threshold), "frequent-words")
+    per_bucket = line_tokens.join(totals.select("word"), "word", "left_semi").groupBy("word", bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("c")
+    )
     by_bucket = Window.partitionBy("word").orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = per_bucket.join(totals.select("word"), "word", "left_semi").withColumn("cum", F.sum("c").over(by_bucket))
+    running = per_bucket.withColumn("cum", F.sum("c").over(by_bucket))
     crossing = stored(
         running.where(F.col("cum") > threshold)
         .groupBy("word")
