@@ -9,6 +9,8 @@ without a single-task sort (see ``ordering.number_rows``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +18,13 @@ from wordloom.operators.ordering import number_rows
 from wordloom.session import stored
 
 
-def term_frequencies(tokens: DataFrame, doc: str = "doc") -> DataFrame:
-    """One row per (word, doc) that occurs: tf, the word's occurrences in the doc."""
-    return tokens.groupBy("word", doc).agg(F.count(F.lit(1)).alias("tf")).select("word", doc, "tf")
+def term_frequencies(tokens: DataFrame, doc: str = "doc", by: Sequence[str] = ()) -> DataFrame:
+    """One row per (word, doc) that occurs: tf, the word's occurrences in the doc.
+
+    With ``by``, the columns of a corpus's blocks, each block is counted apart,
+    where its lines are: no row moves, and the counts are still to be added up.
+    """
+    return tokens.groupBy(*by, "word", doc).agg(F.count(F.lit(1)).alias("tf")).select("word", doc, "tf")
 
 
 def inverted_index(tf: DataFrame, doc: str = "doc", docs: str = "docs") -> DataFrame:

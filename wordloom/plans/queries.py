@@ -32,8 +32,8 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "file_lines")
 
 
-def _corpus(spark: SparkSession, root: str) -> DataFrame:
-    return listing.read_corpus(_listing(spark, root), _lines(spark, root))
+def _corpus(spark: SparkSession, root: str, **options) -> DataFrame:
+    return listing.read_corpus(_listing(spark, root), _lines(spark, root), **options)
 
 
 def _stop(spark: SparkSession, root: str) -> DataFrame:
@@ -427,7 +427,7 @@ def inverted_index_job(spark: SparkSession, root: str) -> DataFrame:
 def frequency_index_job(spark: SparkSession, root: str) -> DataFrame:
     """Build and write the numbered frequency index."""
     out = work_path(spark, "frequency_index_job")
-    return jobs.frequency_index_job(_corpus(spark, root), _stop(spark, root), f"{out}/index")
+    return jobs.frequency_index_job(_corpus(spark, root, blocks=True), _stop(spark, root), f"{out}/index")
 
 
 def index_corpus_job(spark: SparkSession, root: str) -> DataFrame:
@@ -509,10 +509,10 @@ def index_diff(spark: SparkSession, root: str, as_of: str = "2026-03-18 00:00:00
     """What changed between the index as of a moment and the present one."""
     moment, out = F.lit(as_of).cast("timestamp"), work_path(spark, "index_diff")
     earlier = listing.read_corpus(
-        _listing(spark, root).where(F.col("listed_at") < moment), _lines(spark, root).where(F.col("read_at") < moment)
+        _listing(spark, root).where(F.col("listed_at") < moment), _lines(spark, root).where(F.col("read_at") < moment), blocks=True
     )
     jobs.frequency_index_job(earlier, _stop(spark, root), f"{out}/old")
-    jobs.frequency_index_job(_corpus(spark, root), _stop(spark, root), f"{out}/new")
+    jobs.frequency_index_job(_corpus(spark, root, blocks=True), _stop(spark, root), f"{out}/new")
     old, new = (files.read_published(spark, f"{out}/{build}", files.POSTINGS_SCHEMA) for build in ("old", "new"))
     return index.posting_changes(old, new)
 

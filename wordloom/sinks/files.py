@@ -48,14 +48,19 @@ def read_counts_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_postings(postings: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+def write_postings(postings: DataFrame, path: str, partition_by: Sequence[str] = (), add_up: bool = False) -> str:
     """Write numbered postings (term_id, word, doc, tf) in word order as a new version.
 
     Part files follow each other in the order of words, and a word's documents
-    in theirs, so that readers of a few words can skip most of them.
+    in theirs, so that readers of a few words can skip most of them. ``add_up``
+    makes one posting of all that a word has in a document.
     """
     order = [*partition_by, "term_id", "doc"]
-    return publish_table(postings.repartitionByRange(*order).sortWithinPartitions(*order), path, partition_by=partition_by)
+    dealt = postings.repartitionByRange(*order)
+    if add_up:
+        # Equal ones are in one range already.
+        dealt = dealt.groupBy(*[c for c in postings.columns if c != "tf"]).agg(F.sum("tf").alias("tf"))
+    return publish_table(dealt.select(postings.columns).sortWithinPartitions(*order), path, partition_by=partition_by)
 
 
 def write_index(index: DataFrame, path: str, fmt: str = "parquet") -> str:
