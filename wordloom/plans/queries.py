@@ -473,7 +473,7 @@ def extend_index_job(spark: SparkSession, root: str) -> DataFrame:
     skip = word_lists.read_skip_list(read_table(spark, root, "word_lists"))
     out, shards = work_path(spark, "extend_index_job"), read_table(spark, root, "index_shards")
     return jobs.extend_index_job(
-        _corpus(spark, root), shards, _stop(spark, root), f"{out}/index", f"{out}/rejected", case_sensitive=True, skip=skip
+        _corpus(spark, root, blocks=True), shards, _stop(spark, root), f"{out}/index", f"{out}/rejected", case_sensitive=True, skip=skip
     )
 
 
