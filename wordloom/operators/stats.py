@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,18 +18,20 @@ def _line_and_pieces(text: str, case_sensitive: bool = False) -> Column:
     return F.explode(F.concat(F.array(F.lit(LINE)), F.coalesce(pieces(text, case_sensitive), F.array().cast("array<string>"))))
 
 
-def piece_frequencies(corpus: DataFrame, doc: str = "doc", text: str = "line", case_sensitive: bool = False) -> DataFrame:
+def piece_frequencies(corpus: DataFrame, doc: str = "doc", text: str = "line", case_sensitive: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """Per (doc, word): occurrences of each token; one more row per document, with a
     null word, counts its other pieces and its lines. Columns: doc, word, n, n_lines.
 
-    The (doc, word) key spreads a very large document over many tasks.
+    The (doc, word) key spreads a very large document over many tasks. ``by`` is
+    that of ``term_frequencies``.
     """
-    exploded = corpus.select(F.col(doc).alias("doc"), _line_and_pieces(text, case_sensitive).alias("piece"))
+    exploded = corpus.select(*by, F.col(doc).alias("doc"), _line_and_pieces(text, case_sensitive).alias("piece"))
     is_line = F.col("piece") == LINE
     return (
         exploded.where(F.col("piece") != "")
-        .groupBy("doc", F.when(is_token("piece"), F.col("piece")).alias("word"))
+        .groupBy(*by, "doc", F.when(is_token("piece"), F.col("piece")).alias("word"))
         .agg(F.count_if(~is_line).alias("n"), F.count_if(is_line).alias("n_lines"))
+        .drop(*by)
     )
 
 

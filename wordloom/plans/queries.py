@@ -421,7 +421,7 @@ def stop_words_job(spark: SparkSession, root: str) -> DataFrame:
 def inverted_index_job(spark: SparkSession, root: str) -> DataFrame:
     """Build and write the numbered document-list index and document stats."""
     out = work_path(spark, "inverted_index_job")
-    return jobs.inverted_index_job(_corpus(spark, root), _stop(spark, root), f"{out}/index", f"{out}/doc_stats")
+    return jobs.inverted_index_job(_corpus(spark, root, blocks=True), _stop(spark, root), f"{out}/index", f"{out}/doc_stats")
 
 
 def frequency_index_job(spark: SparkSession, root: str) -> DataFrame:
