@@ -21,6 +21,15 @@ def tables(spark, scratch):
     return versions, spark.read.parquet(f"{scratch}/some lines")
 
 
+def test_more_input_gets_more_tasks(spark, scratch, monkeypatch):
+    versions, lines = tables(spark, scratch)
+    monkeypatch.setattr(listing, "TASK_INPUT_BYTES", 50)
+    wanted = int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
+    corpus = listing.read_corpus(versions, lines)
+    assert corpus.rdd.getNumPartitions() >= wanted
+    assert corpus.count() == 5
+
+
 def test_blocks_are_added_up_in_the_index(spark, scratch):
     corpus = listing.read_corpus(*tables(spark, scratch), blocks=True)
     stop = spark.createDataFrame([("the",)], "word string")
