@@ -51,3 +51,13 @@ def test_words_move_once_on_their_way_to_the_index(spark, scratch, monkeypatch):
     jobs.frequency_index_job(listing.read_corpus(*tables(spark, scratch), blocks=True), stop, f"{scratch}/index")
     plan = kept["term-frequencies"]._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning(word" not in plan
+
+
+def test_stop_words_are_found_once(spark, scratch, monkeypatch):
+    kept = {}
+    store = jobs.stored
+    monkeypatch.setattr(jobs, "stored", lambda df, name: kept.setdefault(name, store(df, name)))
+    corpus = spark.createDataFrame([("a", "x x x y"), ("b", "x y")], "doc string, line string")
+    index = jobs.index_corpus_job(corpus, f"{scratch}/index", f"{scratch}/stop", threshold=3)
+    assert [(i, w, [tuple(p) for p in ps]) for i, w, ps in index.collect()] == [(1, "y", [("a", 1), ("b", 1)])]
+    assert list(map(tuple, kept["stop-words"].collect())) == [("x", 4)]
